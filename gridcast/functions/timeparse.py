@@ -32,6 +32,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_MONTH_ARRAY = "array(" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + ")"
+
+
+def interval_time_sql(name: str) -> str:
+    """SQL text of :func:`parse_interval_time` for a column name."""
+    c = _quote(name)
+    rx = INTERVAL_PATTERN.replace("\\", "\\\\")
+    part = [f"regexp_extract({c}, '{rx}', {i})" for i in range(1, 7)]
+    hour = f"(CAST({part[3]} AS INT) % 12 + IF({part[5]} = 'PM', 12, 0))"
+    return (f"CASE WHEN {c} RLIKE '{rx}' THEN try_make_timestamp_ntz("
+            f"CAST({part[2]} AS INT), array_position({_MONTH_ARRAY}, {part[0]}), "
+            f"CAST({part[1]} AS INT), {hour}, CAST({part[4]} AS INT), 0) END")
+
+
+def export_timestamp_sql(name: str) -> str:
+    """SQL text of :func:`parse_export_timestamp` for a column name."""
+    c = _quote(name)
+    rx = DATE_PATTERN.replace("\\", "\\\\")
+    part = [f"regexp_extract({c}, '{rx}', {i})" for i in range(1, 4)]
+    return (f"CASE WHEN {c} RLIKE '{rx}' THEN try_make_timestamp_ntz("
+            f"CAST({part[2]} AS INT), array_position({_MONTH_ARRAY}, {part[0]}), "
+            f"CAST({part[1]} AS INT), 0, 0, 0) END")
+
+
 def _month_number(text: Column) -> Column:
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     return F.array_position(names, text).cast("int")
@@ -39,7 +67,8 @@ def _month_number(text: Column) -> Column:
 
 def parse_interval_time(c) -> Column:
     """``MMM d, yyyy h:mm a`` text to a zone-less timestamp, NULL when invalid."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(interval_time_sql(c))
     month, day, year, hour12, minute, half = (
         F.regexp_extract(c, INTERVAL_PATTERN, i) for i in range(1, 7))
     hour = hour12.cast("int") % 12 + F.when(half == "PM", F.lit(12)).otherwise(F.lit(0))
@@ -51,7 +80,8 @@ def parse_interval_time(c) -> Column:
 
 def parse_export_timestamp(c) -> Column:
     """``MMM d, yyyy`` text to a zone-less timestamp at midnight, NULL when invalid."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(export_timestamp_sql(c))
     month, day, year = (F.regexp_extract(c, DATE_PATTERN, i) for i in range(1, 4))
     ts = F.try_make_timestamp_ntz(
         year.cast("int"), _month_number(month), day.cast("int"),

@@ -27,7 +27,8 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
                  carried: Iterable[str] = (), *, start_text: str = "start_date",
                  published: str = "published_at", parse=parse_interval_time,
                  with_end: bool = False, with_published: bool = False,
-                 with_versions: bool = False, keep_label: bool = False) -> DataFrame:
+                 with_versions: bool = False, keep_label: bool = False,
+                 cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Latest revision per identity, with ``start`` parsed and NaN as NULL.
 
     Rows whose start does not parse are dropped. The result has the key
@@ -38,8 +39,8 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
     keys = list(keys)
     measures = list(measures)
     carried = list(carried)
-    dated = df.select(*keys, start_text, parse(F.col(start_text)).alias("start"),
-                      *([parse(F.col("end_date")).alias("end_date")] if with_end else []),
+    dated = df.select(*keys, start_text, parse(start_text).alias("start"),
+                      *([parse("end_date").alias("end_date")] if with_end else []),
                       *measures, *carried, published).where(F.col("start").isNotNull())
     pub = F.col(published)
     aggs = [F.max("start").alias("start")]
@@ -51,7 +52,12 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
         aggs.append(F.max(pub).alias(published))
     if with_versions:
         aggs.append(F.count_distinct(pub).alias("versions"))
-    latest = dated.groupBy(*keys, start_text).agg(*aggs)
+    if cluster_by:
+        dated = dated.repartition(*cluster_by)
+        aggs = aggs[1:]
+        latest = dated.groupBy(*keys, "start", start_text).agg(*aggs)
+    else:
+        latest = dated.groupBy(*keys, start_text).agg(*aggs)
     out = [*keys, *([start_text] if keep_label else []), "start",
            *(["end_date"] if with_end else []),
            *[nan_to_null(m).alias(m) for m in measures], *carried,

@@ -56,6 +56,57 @@ RENEWABLE_MEASURES = ("biomass_mwh", "hydro_mwh", "wind_offshore_mwh",
                       "wind_onshore_mwh", "solar_mwh")
 
 
+_INTERVAL = "start_date string, end_date string"
+_PUBLISHED = "published_at timestamp_ntz"
+
+# Declared schemas of the market tables. Reading with a declared schema skips
+# footer inference (a job per read) and fails loudly on a drifted export.
+SCHEMAS: dict[str, str] = {
+    "zones": "zone_id bigint, zone_code string, zone_name string, country_code string, "
+             "currency string",
+    "grid_areas": "area_id bigint, area_code string, area_name string, zone_id bigint, "
+                  "operator_code string, counterpart_zone_ids array<bigint>, "
+                  "forecast_resolution string, has_offshore boolean",
+    "zone_prices": f"zone_id bigint, {_INTERVAL}, price_eur_mwh double, {_PUBLISHED}",
+    "load_actual": f"area_id bigint, {_INTERVAL}, total_grid_load_mwh double, "
+                   f"residual_load_mwh double, pumped_storage_mwh double, {_PUBLISHED}",
+    "load_forecast": f"area_id bigint, {_INTERVAL}, total_grid_load_mwh double, "
+                     f"residual_load_mwh double, {_PUBLISHED}",
+    "generation_actual": f"area_id bigint, zone_id bigint, {_INTERVAL}, biomass_mwh double, "
+                         "hydro_mwh double, wind_offshore_mwh double, wind_onshore_mwh double, "
+                         "solar_mwh double, nuclear_mwh double, lignite_mwh double, "
+                         "hard_coal_mwh double, fossil_gas_mwh double, other_mwh double, "
+                         f"{_PUBLISHED}",
+    "generation_forecast": f"area_id bigint, {_INTERVAL}, total_mwh double, "
+                           "wind_onshore_mwh double, wind_offshore_mwh double, "
+                           f"solar_mwh double, {_PUBLISHED}",
+    "border_flows": f"area_id bigint, counterpart_zone_id bigint, {_INTERVAL}, "
+                    f"export_mwh double, import_mwh double, {_PUBLISHED}",
+    "scheduled_exchanges": f"area_id bigint, counterpart_zone_id bigint, {_INTERVAL}, "
+                           f"export_mwh double, import_mwh double, {_PUBLISHED}",
+    "balancing_energy": f"operator_code string, {_INTERVAL}, afrr_up_mwh double, "
+                        "afrr_down_mwh double, mfrr_up_mwh double, mfrr_down_mwh double, "
+                        f"imbalance_price_eur_mwh double, {_PUBLISHED}",
+    "operator_costs": f"operator_code string, {_INTERVAL}, balancing_services_eur string, "
+                      "network_security_eur string, countertrading_eur string",
+    "installed_capacity": f"zone_id bigint, {_INTERVAL}, biomass_mw string, "
+                          "hydropower_mw string, wind_offshore_mw string, "
+                          "wind_onshore_mw string, photovoltaics_mw string, "
+                          "other_renewable_mw string, nuclear_mw string, lignite_mw string, "
+                          "hard_coal_mw string, fossil_gas_mw string, "
+                          "hydro_pumped_storage_mw string, other_conventional_mw string",
+}
+
+
+def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, with its declared
+    schema when it is one of the market tables."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
