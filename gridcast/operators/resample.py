@@ -36,7 +36,8 @@ def _spine(bounds: DataFrame, keys: Sequence[str], grain: str, label: str) -> Da
     lo, hi = F.col("_lo"), F.col("_hi")
     if grain == "week":
         days = F.sequence(F.to_date(lo), F.to_date(hi), F.expr("INTERVAL 7 DAYS"))
-        return bounds.select(*keys, F.explode(days).cast("timestamp_ntz").alias(label))
+        weeks = bounds.select(*keys, F.explode(days).alias("_day"))
+        return weeks.select(*keys, F.col("_day").cast("timestamp_ntz").alias(label))
     days = bounds.select(*keys, "_lo", "_hi", F.explode(
         F.sequence(F.to_date(lo), F.to_date(hi), F.expr("INTERVAL 1 DAY"))).alias("_day"))
     if grain == "day":
