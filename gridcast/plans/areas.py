@@ -142,3 +142,40 @@ def top_correlates(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return (c.select(F.row_number().over(w).cast("int").alias("rank"),
                      F.col("col_b").alias("column_name"), "corr")
             .where(F.col("rank") <= k))
+
+
+def finalized_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The finalize step before resampling: joined feeds, forecast total and
+    generation imbalance (before filling), medians filled, price features per
+    area, and the consumption imbalance (after filling)."""
+    from gridcast.operators.features import price_features
+    j = join_area_feeds(spark, root)
+    fc_cols = [c for c in j.columns if "forecast_generation" in c]
+    total = row_sum(fc_cols)
+    j = j.select("*", total.alias("total_forecast_generation"),
+                 (F.col("total_mwh") - total).alias("generation_imbalance"))
+    cols = _double_columns(j)
+    filled = fill_values(j, exact_medians(j, cols))
+    feats = price_features(filled, ["area_id"])
+    return feats.withColumn("consumption_imbalance", F.col("total_grid_load_mwh")
+                            - F.col("total_grid_load_mwh_forecast_consumption"))
+
+
+def finalize_grains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the hourly, daily and weekly tables of the finalized area rows, time
+    column first; return ``(grain, path, rows)`` per written table."""
+    from gridcast.operators.resample import resample_means
+    from gridcast.plans.common import run_folder
+    out = out or run_folder(spark, "finalize")
+    rows = finalized_rows(spark, root).persist()
+    try:
+        measures = [c for c in rows.columns if c not in ("area_id", "start")]
+        report = []
+        for grain, label in (("hour", "hour"), ("day", "day"), ("week", "week_ending")):
+            t = resample_means(rows, ["area_id"], "start", measures, grain, label)
+            path = f"{out}/{grain}ly" if grain != "day" else f"{out}/daily"
+            t.select(label, "area_id", *measures).write.mode("overwrite").parquet(path)
+            report.append((grain, path, spark.read.parquet(path).count()))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(report, "grain string, path string, rows bigint")

@@ -85,3 +85,43 @@ def balancing_costs_vs_price(spark: SparkSession, root: str) -> DataFrame:
          .join(p, "month", "left"))
     cols = ["avg_price", "balancing_mwh", "balancing_services_eur"]
     return pairwise_corr(j.select(*cols), cols)
+
+
+# Generation measures and the installed-capacity column of the same fuel.
+FUEL_CAPACITY = {
+    "biomass_mwh": "biomass_mw",
+    "hydro_mwh": "hydropower_mw",
+    "wind_offshore_mwh": "wind_offshore_mw",
+    "wind_onshore_mwh": "wind_onshore_mw",
+    "solar_mwh": "photovoltaics_mw",
+    "nuclear_mwh": "nuclear_mw",
+    "lignite_mwh": "lignite_mw",
+    "hard_coal_mwh": "hard_coal_mw",
+    "fossil_gas_mwh": "fossil_gas_mw",
+}
+
+
+def capacity_factor_by_fuel(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Capacity factor per zone and fuel in ``year``: measured energy of the zone's
+    areas over installed capacity times the hours the zone reported.
+
+    ``hours`` counts the distinct quarter hours reported by the zone's areas,
+    divided by four, so a partial year is compared with its own span.
+    """
+    from gridcast.plans.common import zones
+    g = feed(spark, root, "generation_actual").where(F.year("start") == year)
+    energy = g.groupBy("zone_id").agg(
+        *[F.sum(m).alias(m) for m in FUEL_CAPACITY],
+        (F.count_distinct("start") / 4.0).alias("hours"))
+    long_e = energy.select("zone_id", "hours", F.inline(F.array(*[
+        F.struct(F.lit(m.removesuffix("_mwh")).alias("fuel"), F.col(m).alias("energy_mwh"))
+        for m in FUEL_CAPACITY])))
+    cap = capacity_export_to_numbers(spark, root).where(F.year("start_date") == year)
+    cap = cap.groupBy("zone_id").agg(*[F.max(c).alias(c) for c in FUEL_CAPACITY.values()])
+    long_c = cap.select("zone_id", F.inline(F.array(*[
+        F.struct(F.lit(m.removesuffix("_mwh")).alias("fuel"), F.col(c).alias("capacity_mw"))
+        for m, c in FUEL_CAPACITY.items()])))
+    j = long_e.join(long_c, ["zone_id", "fuel"]).join(zones(spark, root), "zone_id")
+    cf = F.try_divide(F.col("energy_mwh"), F.col("capacity_mw") * F.col("hours"))
+    return j.select("zone_code", "fuel", "energy_mwh", "capacity_mw", "hours",
+                    cf.alias("capacity_factor"))
