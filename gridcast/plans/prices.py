@@ -11,7 +11,7 @@ from gridcast.operators.resample import resample_means
 from gridcast.operators.stats import pairwise_corr
 from gridcast.plans.common import (MAX_ZONES, REFERENCE_ZONE_CODE, prices, zone_ids,
                                    zones)
-from gridcast.plans.sqlparts import PRICES
+from gridcast.plans.sqlparts import FEATURE_NAMES, PRICES, price_features_sql, resample_sql
 from gridcast.sources.tables import read_table
 
 FEATURE_COLUMNS = ("price_eur_mwh",) + PRICE_FEATURES
@@ -161,3 +161,83 @@ def approx_price_quantiles(spark: SparkSession, root: str,
     names = ["p05", "p25", "p50", "p75", "p95"]
     return g.select("zone_code", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
+
+
+# Reference SQL (DuckDB) stating what the price queries return.
+
+ZONE_PRICE_FEATURES_SQL = f"""
+SELECT zone_id, start, {', '.join(FEATURE_NAMES)}
+FROM {price_features_sql(PRICES, 'zone_id')}
+"""
+
+RESAMPLE_HOURLY_SQL = f"""
+SELECT * FROM {resample_sql(price_features_sql(PRICES, 'zone_id'), 'zone_id',
+                            "date_trunc('hour', start)", 'hour', "'1 hour'", FEATURE_NAMES)}
+"""
+
+RESAMPLE_DAILY_SQL = f"""
+SELECT * FROM {resample_sql(price_features_sql(PRICES, 'zone_id'), 'zone_id',
+                            "date_trunc('day', start)", 'day', "'1 day'", FEATURE_NAMES)}
+"""
+
+RESAMPLE_WEEKLY_SQL = f"""
+SELECT * FROM {resample_sql(price_features_sql(PRICES, 'zone_id'), 'zone_id',
+                            "CAST(date_trunc('week', start) + INTERVAL 6 DAY AS TIMESTAMP)",
+                            'week_ending', "'7 days'", FEATURE_NAMES)}
+"""
+
+_DE_LU = "(SELECT zone_id FROM zones WHERE zone_code = 'DE-LU')"
+
+PRICE_VOLATILITY_SQL = f"""
+SELECT start, price_eur_mwh, stddev_samp(price_eur_mwh) OVER (ORDER BY start
+         ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS volatility_24h
+FROM {PRICES} p WHERE zone_id IN {_DE_LU}
+"""
+
+PRICE_TRENDS_SQL = f"""
+WITH p AS (SELECT * FROM {PRICES} x WHERE zone_id IN {_DE_LU} AND price_eur_mwh IS NOT NULL)
+SELECT 'hour_of_day' AS dimension, CAST(hour(start) AS INT) AS bucket,
+       avg(price_eur_mwh) AS avg_price, count(*) AS n FROM p GROUP BY 2
+UNION ALL
+SELECT 'iso_week', CAST(weekofyear(start) AS INT), avg(price_eur_mwh), count(*) FROM p GROUP BY 2
+"""
+
+ZONE_AVERAGE_PRICE_SQL = f"""
+SELECT start, avg(price_eur_mwh) AS avg_price, count(price_eur_mwh) AS zones_present,
+       count(*) AS zones_listed
+FROM {PRICES} p GROUP BY start
+"""
+
+NEGATIVE_PRICE_HOURS_SQL = f"""
+SELECT z.zone_code, CAST(date_trunc('month', start) AS DATE) AS month, count(*) AS hours,
+       count(*) FILTER (WHERE price_eur_mwh < 0) AS negative_hours,
+       count(*) FILTER (WHERE price_eur_mwh = 0) AS zero_hours,
+       min(price_eur_mwh) AS min_price
+FROM {PRICES} p JOIN zones z USING (zone_id)
+WHERE price_eur_mwh IS NOT NULL GROUP BY 1, 2
+"""
+
+ZONE_PRICE_SPREAD_SQL = f"""
+WITH p AS (SELECT p.*, z.zone_code FROM {PRICES} p JOIN zones z USING (zone_id)
+           WHERE price_eur_mwh IS NOT NULL)
+SELECT start, count(*) AS zones,
+       arg_max(zone_code, price_eur_mwh * 1e6 - zone_id) AS max_zone,
+       arg_min(zone_code, price_eur_mwh * 1e6 + zone_id) AS min_zone,
+       max(price_eur_mwh) - min(price_eur_mwh) AS spread,
+       max(price_eur_mwh) - min(price_eur_mwh) < 0.01 AS coupled
+FROM p GROUP BY start
+"""
+
+ZONE_PRICE_CORRELATION_SQL = f"""
+WITH p AS (SELECT p.start, z.zone_code, p.price_eur_mwh FROM {PRICES} p JOIN zones z USING (zone_id)),
+pairs AS (SELECT a.zone_code AS zone_a, b.zone_code AS zone_b, a.price_eur_mwh AS x,
+                 b.price_eur_mwh AS y
+          FROM p a JOIN p b ON a.start = b.start),
+s AS (SELECT zone_a, zone_b, regr_count(y, x) AS n, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx,
+             regr_syy(y, x) AS syy FROM pairs GROUP BY 1, 2)
+SELECT zone_a, zone_b,
+       CASE WHEN n < 2 OR sxx = 0 OR syy = 0 THEN NULL
+            WHEN zone_a = zone_b THEN 1.0
+            ELSE greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS corr, n
+FROM s
+"""
