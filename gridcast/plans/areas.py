@@ -179,3 +179,89 @@ def finalize_grains(spark: SparkSession, root: str, out: str | None = None) -> D
     finally:
         rows.unpersist()
     return spark.createDataFrame(report, "grain string, path string, rows bigint")
+
+
+# Reference SQL (DuckDB) stating what the area-table queries return.
+
+def _joined_sql() -> str:
+    from gridcast.plans.sqlparts import PRICES, current
+    la = current("load_actual", ["area_id"],
+                 ["total_grid_load_mwh", "residual_load_mwh", "pumped_storage_mwh"])
+    lf = current("load_forecast", ["area_id"], ["total_grid_load_mwh", "residual_load_mwh"])
+    gen_cols = ["biomass_mwh", "hydro_mwh", "wind_offshore_mwh", "wind_onshore_mwh", "solar_mwh",
+                "nuclear_mwh", "lignite_mwh", "hard_coal_mwh", "fossil_gas_mwh", "other_mwh"]
+    ga = current("generation_actual", ["area_id"], gen_cols)
+    gf = current("generation_forecast", ["area_id"],
+                 ["total_mwh", "wind_onshore_mwh", "wind_offshore_mwh", "solar_mwh"])
+    bf = current("border_flows", ["area_id", "counterpart_zone_id"], ["export_mwh", "import_mwh"])
+    se = current("scheduled_exchanges", ["area_id", "counterpart_zone_id"],
+                 ["export_mwh", "import_mwh"])
+    return f"""(WITH la AS {la}, lf AS {lf}, ga AS {ga}, gf AS {gf},
+  bf AS (SELECT area_id, start, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
+         FROM {bf} x GROUP BY 1, 2),
+  se AS (SELECT area_id, start, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
+         FROM {se} x GROUP BY 1, 2),
+  pr AS (SELECT g.area_id, p.start, p.price_eur_mwh FROM grid_areas g
+         JOIN {PRICES} p ON p.zone_id = g.zone_id)
+SELECT pr.area_id, pr.start, pr.price_eur_mwh, la.total_grid_load_mwh, la.residual_load_mwh,
+  la.pumped_storage_mwh, lf.total_grid_load_mwh AS total_grid_load_mwh_forecast_consumption,
+  lf.residual_load_mwh AS residual_load_mwh_forecast_consumption,
+  {', '.join('ga.' + c for c in gen_cols)}, gf.total_mwh,
+  gf.wind_onshore_mwh AS wind_onshore_mwh_forecast_generation,
+  gf.wind_offshore_mwh AS wind_offshore_mwh_forecast_generation,
+  gf.solar_mwh AS solar_mwh_forecast_generation, bf.export_mwh, bf.import_mwh,
+  se.export_mwh AS export_mwh_scheduled_exchanges, se.import_mwh AS import_mwh_scheduled_exchanges
+FROM pr JOIN la USING (area_id, start) JOIN lf USING (area_id, start)
+  JOIN ga USING (area_id, start) JOIN gf USING (area_id, start)
+  JOIN bf USING (area_id, start) JOIN se USING (area_id, start))"""
+
+
+JOIN_AREA_FEEDS_SQL = f"SELECT * FROM {_joined_sql()} j"
+
+GENERATION_IMBALANCE_SQL = f"""
+SELECT area_id, start,
+  coalesce(wind_onshore_mwh_forecast_generation, 0) + coalesce(wind_offshore_mwh_forecast_generation, 0)
+    + coalesce(solar_mwh_forecast_generation, 0) AS total_forecast_generation,
+  total_mwh - (coalesce(wind_onshore_mwh_forecast_generation, 0)
+    + coalesce(wind_offshore_mwh_forecast_generation, 0)
+    + coalesce(solar_mwh_forecast_generation, 0)) AS generation_imbalance
+FROM {_joined_sql()} j
+"""
+
+MEDIAN_FILL_JOINED_SQL = f"""
+WITH j AS {_joined_sql()}
+SELECT area_id, start,
+  {', '.join(f"coalesce({c}, (SELECT median({c}) FROM j)) AS {c}" for c in FILL_SHOWN[2:])}
+FROM j
+"""
+
+
+def _consumption_sql() -> str:
+    from gridcast.plans.sqlparts import current
+    la = current("load_actual", ["area_id"], ["total_grid_load_mwh"])
+    lf = current("load_forecast", ["area_id"], ["total_grid_load_mwh"])
+    return f"""
+SELECT a.area_id, a.start, a.total_grid_load_mwh AS actual_mwh, f.total_grid_load_mwh AS forecast_mwh,
+       a.total_grid_load_mwh - f.total_grid_load_mwh AS consumption_imbalance
+FROM {la} a JOIN {lf} f ON a.area_id = f.area_id AND a.start = f.start
+"""
+
+
+CONSUMPTION_IMBALANCE_SQL = _consumption_sql()
+
+
+def _corr_sql(source: str, cols, a: str = "col_a", b: str = "col_b") -> str:
+    parts = []
+    for x in cols:
+        for y in cols:
+            parts.append(f"""SELECT '{x}' AS {a}, '{y}' AS {b},
+  CASE WHEN regr_count({y}, {x}) < 2 OR regr_sxx({y}, {x}) = 0 OR regr_syy({y}, {x}) = 0 THEN NULL
+       WHEN '{x}' = '{y}' THEN 1.0
+       ELSE greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))))
+  END AS corr, regr_count({y}, {x}) AS n FROM src""")
+    return f"WITH src AS ({source})\n" + "\nUNION ALL\n".join(parts)
+
+
+FEATURE_CORRELATION_SQL = _corr_sql(
+    f"SELECT * FROM {_joined_sql()} j WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CORRELATION_FEATURES), CORRELATION_FEATURES)
