@@ -261,3 +261,133 @@ def approx_distinct_reporting_areas(spark: SparkSession, root: str) -> DataFrame
         F.col("start").isNotNull())
     return f.groupBy(hour_start("start").alias("hour")).agg(
         F.approx_count_distinct("area_id", 0.01).alias("areas"))
+
+
+# Reference SQL (DuckDB) stating what the energy analyses return.
+
+def _sql():
+    from gridcast.plans.sqlparts import PRICES, current
+    gen = list(GENERATION)
+    ga = current("generation_actual", ["area_id"], gen)
+    gf = current("generation_forecast", ["area_id"], ["total_mwh", "wind_onshore_mwh",
+                                                      "wind_offshore_mwh", "solar_mwh"])
+    la = current("load_actual", ["area_id"], ["total_grid_load_mwh", "residual_load_mwh",
+                                              "pumped_storage_mwh"])
+    lf = current("load_forecast", ["area_id"], ["total_grid_load_mwh", "residual_load_mwh"])
+    bf = current("border_flows", ["area_id", "counterpart_zone_id"], ["export_mwh", "import_mwh"])
+    se = current("scheduled_exchanges", ["area_id", "counterpart_zone_id"],
+                 ["export_mwh", "import_mwh"])
+
+    def psum(cols):
+        return ("CASE WHEN " + " OR ".join(f"{c} IS NOT NULL" for c in cols) + " THEN "
+                + " + ".join(f"coalesce({c}, 0)" for c in cols) + " END")
+
+    def net(src):
+        return f"""(SELECT area_id, start, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh,
+                   count(*) AS counterparts FROM {src} x GROUP BY 1, 2)"""
+
+    def net_x(src):
+        return f"""(SELECT area_id, start, CASE WHEN export_mwh IS NOT NULL OR import_mwh IS NOT NULL
+                   THEN coalesce(export_mwh, 0) - coalesce(import_mwh, 0) END AS x FROM {net(src)} n)"""
+
+    def fit(src):
+        return f"""
+WITH xy AS (SELECT g.zone_id, n.x, p.price_eur_mwh AS y FROM {net_x(src)} n
+            JOIN grid_areas g USING (area_id) JOIN {PRICES} p ON p.zone_id = g.zone_id AND p.start = n.start
+            WHERE n.x IS NOT NULL AND p.price_eur_mwh IS NOT NULL)
+SELECT zone_id, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+  CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
+  CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN
+    CASE WHEN regr_syy(y, x) = 0 THEN 1.0 ELSE regr_sxy(y, x) * regr_sxy(y, x) / (regr_sxx(y, x) * regr_syy(y, x)) END
+  END AS r2
+FROM xy GROUP BY zone_id"""
+
+    day = "CAST(start AS DATE)"
+    month = "CAST(date_trunc('month', start) AS DATE)"
+    return {
+        "area_net_position": f"""
+SELECT area_id, start, export_mwh, import_mwh,
+  CASE WHEN export_mwh IS NOT NULL OR import_mwh IS NOT NULL
+       THEN coalesce(export_mwh, 0) - coalesce(import_mwh, 0) END AS net_mwh, counterparts
+FROM {net(bf)} n""",
+        "align_quarter_hours_to_hours": f"""
+SELECT area_id, counterpart_zone_id, date_trunc('hour', start) AS hour, sum(export_mwh) AS export_mwh,
+       sum(import_mwh) AS import_mwh, count(*) AS quarters FROM {bf} x GROUP BY 1, 2, 3""",
+        "cross_border_flows_long": f"""
+WITH g AS (SELECT start, counterpart_zone_id AS zone_id, sum(export_mwh) AS e, sum(import_mwh) AS i
+           FROM {bf} x GROUP BY 1, 2)
+SELECT start, zone_code, 'export' AS direction, e AS mwh FROM g JOIN zones USING (zone_id)
+UNION ALL SELECT start, zone_code, 'import', i FROM g JOIN zones USING (zone_id)""",
+        "flows_vs_price": fit(bf),
+        "exchanges_vs_price": fit(se),
+        "area_daily_energy_balance": f"""
+WITH g AS (SELECT area_id, {day} AS day, sum({psum(gen)}) AS g FROM {ga} x GROUP BY 1, 2),
+l AS (SELECT area_id, {day} AS day, sum(total_grid_load_mwh) AS l FROM {la} x GROUP BY 1, 2),
+f AS (SELECT area_id, {day} AS day, sum(export_mwh) - sum(import_mwh) AS e FROM {bf} x GROUP BY 1, 2),
+k AS (SELECT area_id, day FROM g UNION SELECT area_id, day FROM l UNION SELECT area_id, day FROM f)
+SELECT k.area_id, k.day, g.g AS generation_mwh, l.l AS load_mwh, f.e AS net_export_mwh,
+       g.g - l.l - f.e AS residual_mwh
+FROM k LEFT JOIN g USING (area_id, day) LEFT JOIN l USING (area_id, day) LEFT JOIN f USING (area_id, day)""",
+        "load_forecast_error_by_hour": f"""
+SELECT a.area_id, CAST(hour(a.start) AS INT) AS hour_of_day, count(*) AS n,
+  avg(f.total_grid_load_mwh - a.total_grid_load_mwh) AS bias_mwh,
+  avg(CASE WHEN a.total_grid_load_mwh > 0 THEN abs(f.total_grid_load_mwh - a.total_grid_load_mwh)
+      / a.total_grid_load_mwh END) AS mape
+FROM {la} a JOIN {lf} f ON a.area_id = f.area_id AND a.start = f.start
+WHERE a.total_grid_load_mwh IS NOT NULL AND f.total_grid_load_mwh IS NOT NULL GROUP BY 1, 2""",
+        "generation_forecast_error_daily": f"""
+WITH a AS (SELECT area_id, {day} AS day, sum(solar_mwh) AS s,
+             sum({psum(['wind_onshore_mwh', 'wind_offshore_mwh'])}) AS w FROM {ga} x GROUP BY 1, 2),
+f AS (SELECT area_id, {day} AS day, sum(solar_mwh) AS s,
+             sum({psum(['wind_onshore_mwh', 'wind_offshore_mwh'])}) AS w FROM {gf} x GROUP BY 1, 2)
+SELECT area_id, day, a.s AS actual_solar, f.s AS forecast_solar, f.s - a.s AS solar_error,
+       a.w AS actual_wind, f.w AS forecast_wind, f.w - a.w AS wind_error
+FROM a JOIN f USING (area_id, day)""",
+        "renewable_share_daily": f"""
+WITH g AS (SELECT area_id, {day} AS day, sum({psum(list(RENEWABLE_MEASURES))}) AS r,
+             sum({psum(gen)}) AS t FROM {ga} x GROUP BY 1, 2)
+SELECT area_id, day, r AS renewable_mwh, t AS total_mwh, CASE WHEN t <> 0 THEN r / t END AS share FROM g""",
+        "peak_load_top3_monthly": f"""
+SELECT area_id, month, CAST(rk AS INT) AS rank, start, load_mwh FROM (
+  SELECT area_id, {month} AS month, start, total_grid_load_mwh AS load_mwh,
+         row_number() OVER (PARTITION BY area_id, {month} ORDER BY total_grid_load_mwh DESC, start) AS rk
+  FROM {la} x WHERE total_grid_load_mwh IS NOT NULL) WHERE rk <= 3""",
+        "residual_load_duration_curve": f"""
+SELECT area_id, start, rk AS rank, residual_load_mwh, rk / n AS exceedance FROM (
+  SELECT area_id, start, residual_load_mwh,
+         row_number() OVER (PARTITION BY area_id ORDER BY residual_load_mwh DESC, start) AS rk,
+         count(*) OVER (PARTITION BY area_id) AS n
+  FROM {la} x WHERE residual_load_mwh IS NOT NULL)""",
+        "counterpart_import_price": f"""
+SELECT f.area_id, CAST(date_trunc('month', f.start) AS DATE) AS month, sum(f.import_mwh) AS import_mwh,
+  CASE WHEN sum(f.import_mwh) <> 0 THEN sum(f.import_mwh * p.price_eur_mwh) / sum(f.import_mwh) END
+    AS weighted_price
+FROM {bf} f JOIN {PRICES} p ON p.zone_id = f.counterpart_zone_id AND p.start = date_trunc('hour', f.start)
+WHERE f.import_mwh IS NOT NULL AND p.price_eur_mwh IS NOT NULL GROUP BY 1, 2""",
+        "solar_capture_price": f"""
+WITH j AS (SELECT g.area_id, g.start, g.solar_mwh, p.price_eur_mwh FROM {ga} g
+           JOIN grid_areas a USING (area_id)
+           JOIN {PRICES} p ON p.zone_id = a.zone_id AND p.start = date_trunc('hour', g.start)
+           WHERE g.solar_mwh IS NOT NULL AND p.price_eur_mwh IS NOT NULL),
+m AS (SELECT area_id, CAST(date_trunc('month', start) AS DATE) AS month, sum(solar_mwh) AS s,
+             sum(solar_mwh * price_eur_mwh) AS w, avg(price_eur_mwh) AS b FROM j GROUP BY 1, 2)
+SELECT area_id, month, s AS solar_mwh, CASE WHEN s <> 0 THEN w / s END AS capture_price, b AS base_price,
+  CASE WHEN s <> 0 AND b <> 0 THEN (w / s) / b END AS capture_rate FROM m""",
+        "load_weekly_profile": f"""
+SELECT z.zone_code, CAST(isodow(l.start) AS INT) AS day_of_week, CAST(hour(l.start) AS INT) AS hour_of_day,
+       avg(l.total_grid_load_mwh) AS mean_mwh, count(*) AS n
+FROM {la} l JOIN grid_areas g USING (area_id) JOIN zones z ON z.zone_id = g.zone_id
+WHERE l.total_grid_load_mwh IS NOT NULL GROUP BY 1, 2, 3""",
+        "zone_load_rollup": f"""
+WITH j AS (SELECT CAST(l.start AS DATE) AS day, z.zone_code, upper(trim(g.operator_code)) AS operator,
+                  l.area_id, l.total_grid_load_mwh AS v
+           FROM {la} l JOIN grid_areas g USING (area_id) JOIN zones z ON z.zone_id = g.zone_id)
+SELECT day, 'zone_operator' AS level, zone_code, operator, sum(v) AS load_mwh,
+       count(DISTINCT area_id) AS areas FROM j GROUP BY 1, 3, 4
+UNION ALL SELECT day, 'zone', zone_code, NULL, sum(v), count(DISTINCT area_id) FROM j GROUP BY 1, 3
+UNION ALL SELECT day, 'all', NULL, NULL, sum(v), count(DISTINCT area_id) FROM j GROUP BY 1""",
+    }
+
+
+REFERENCE_SQL = _sql()
