@@ -125,3 +125,47 @@ def capacity_factor_by_fuel(spark: SparkSession, root: str, year: int = 2024) ->
     cf = F.try_divide(F.col("energy_mwh"), F.col("capacity_mw") * F.col("hours"))
     return j.select("zone_code", "fuel", "energy_mwh", "capacity_mw", "hours",
                     cf.alias("capacity_factor"))
+
+
+# Reference SQL (DuckDB) stating what the market queries return.
+
+def _amount_sql(c: str) -> str:
+    from gridcast.functions.numbers import PLAIN_DECIMAL
+    t = f"replace(trim({c}), ',', '')"
+    return f"CASE WHEN regexp_matches({t}, '{PLAIN_DECIMAL}') THEN CAST({t} AS DOUBLE) END"
+
+
+def _sql():
+    from gridcast.plans.sqlparts import PRICES, current, day
+    be = current("balancing_energy", ["operator_code"], list(ACTIVATED))
+    psum = ("CASE WHEN " + " OR ".join(f"{c} IS NOT NULL" for c in ACTIVATED) + " THEN "
+            + " + ".join(f"coalesce({c}, 0)" for c in ACTIVATED) + " END")
+    bal = f"""(SELECT operator_code, CAST(date_trunc('month', start) AS DATE) AS month,
+               sum({psum}) AS balancing_mwh FROM {be} x GROUP BY 1, 2)"""
+    costs = f"""(SELECT operator_code, month, max(v) AS balancing_services_eur FROM (
+               SELECT DISTINCT upper(trim(operator_code)) AS operator_code, {day('start_date')} AS month,
+                      {_amount_sql('balancing_services_eur')} AS v, * EXCLUDE (operator_code)
+               FROM operator_costs) WHERE month IS NOT NULL GROUP BY 1, 2)"""
+    return {
+        "capacity_export_to_numbers": f"""
+SELECT zone_id, {day('start_date')} AS start_date, {day('end_date')} AS end_date,
+  {', '.join(f'{_amount_sql(c)} AS {c}' for c in CAPACITY_COLUMNS)} FROM installed_capacity""",
+        "balancing_cost_per_mwh": f"""
+SELECT operator_code, month, balancing_mwh, balancing_services_eur,
+  CASE WHEN balancing_mwh <> 0 THEN balancing_services_eur / balancing_mwh END AS cost_per_mwh
+FROM {bal} b JOIN {costs} c USING (operator_code, month)""",
+        "operator_costs_to_numbers": f"""
+WITH r AS (SELECT DISTINCT * FROM operator_costs),
+p AS (SELECT upper(trim(operator_code)) AS operator_code, {day('start_date')} AS month,
+        {', '.join(f'{_amount_sql(c)} AS {c}' for c in COST_COLUMNS)} FROM r),
+t AS (SELECT *, CASE WHEN {' OR '.join(f'{c} IS NOT NULL' for c in COST_COLUMNS)} THEN
+        {' + '.join(f'coalesce({c}, 0)' for c in COST_COLUMNS)} END AS total_eur,
+        {' + '.join(f'CAST({c} IS NOT NULL AS INT)' for c in COST_COLUMNS)} AS filled
+      FROM p WHERE month IS NOT NULL)
+SELECT operator_code, month, {', '.join(COST_COLUMNS)}, total_eur FROM t
+QUALIFY row_number() OVER (PARTITION BY operator_code, month
+                           ORDER BY filled DESC, coalesce(total_eur, '-inf'::DOUBLE) DESC) = 1""",
+    }
+
+
+REFERENCE_SQL = _sql()

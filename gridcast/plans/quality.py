@@ -218,3 +218,57 @@ def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Type inference of the raw capacity and cost exports."""
     return infer_types(read_table(spark, root, "installed_capacity"), "installed_capacity") \
         .unionByName(infer_types(read_table(spark, root, "operator_costs"), "operator_costs"))
+
+
+# Reference SQL (DuckDB) stating what the quality jobs return.
+
+def _sql():
+    from gridcast.plans.sqlparts import num, ts
+    mwh = [m for m in FEEDS["generation_actual"].measures]
+    audit = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS dataset, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {ts(c)} IS NULL) AS missing FROM {t}"
+        for t in AUDITED_FEEDS for c in ("start_date", "end_date"))
+    return {
+        "drop_exact_repeats": """
+SELECT area_id, counterpart_zone_id, start_date, end_date, export_mwh, import_mwh, published_at,
+       count(*) AS copies FROM border_flows GROUP BY ALL""",
+        "reporting_completeness": f"""
+WITH l AS (SELECT DISTINCT area_id, CAST({ts('start_date')} AS DATE) AS day, start_date
+           FROM load_actual WHERE {ts('start_date')} IS NOT NULL),
+g AS (SELECT area_id, day, count(*) AS present FROM l GROUP BY 1, 2)
+SELECT area_id, day, present, CAST(CASE WHEN day = DATE '2024-03-31' THEN 92 ELSE 96 END AS BIGINT)
+       AS expected, present / CASE WHEN day = DATE '2024-03-31' THEN 92 ELSE 96 END AS completeness
+FROM g""",
+        "publication_latency": f"""
+WITH k AS (SELECT area_id, start_date, max({ts('start_date')}) AS start, min(published_at) AS pub
+           FROM generation_actual WHERE {ts('start_date')} IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT area_id, epoch_us(pub) / 60e6 - epoch_us(start) / 60e6 AS delay FROM k)
+SELECT area_id, count(*) AS intervals, quantile_cont(delay, 0.5) AS p50_minutes,
+       quantile_cont(delay, 0.95) AS p95_minutes, avg(CAST(delay > 360 AS DOUBLE)) AS late_share
+FROM d GROUP BY 1""",
+        "revision_stats": f"""
+WITH r AS (SELECT area_id, start_date, published_at, {num('total_grid_load_mwh')} AS v
+           FROM load_forecast WHERE {ts('start_date')} IS NOT NULL),
+k AS (SELECT area_id, start_date, count(DISTINCT published_at) AS versions,
+             arg_min(v, published_at) FILTER (WHERE TRUE) AS f0, arg_max(v, published_at) AS f1,
+             min(published_at) AS p0, max(published_at) AS p1 FROM r GROUP BY 1, 2),
+e AS (SELECT k.*, (SELECT v FROM r WHERE r.area_id = k.area_id AND r.start_date = k.start_date
+                   AND r.published_at = k.p0 LIMIT 1) AS first_v,
+                  (SELECT v FROM r WHERE r.area_id = k.area_id AND r.start_date = k.start_date
+                   AND r.published_at = k.p1 LIMIT 1) AS last_v FROM k)
+SELECT area_id, count(*) AS intervals, count(*) FILTER (WHERE versions > 1) AS revised,
+       avg(CASE WHEN versions > 1 THEN abs(last_v - first_v) END) AS mean_abs_change
+FROM e GROUP BY 1""",
+        "time_column_null_audit": audit,
+        "validate_and_quarantine_feed": f"""
+SELECT area_id, start_date, published_at, reason FROM (
+  SELECT *, CASE WHEN {ts('start_date')} IS NULL THEN 'bad_start'
+                 WHEN {ts('end_date')} IS NULL THEN 'bad_end'
+                 WHEN {' OR '.join(f'isnan({c})' for c in mwh)} THEN 'nan_value'
+                 WHEN {' OR '.join(f'{c} < 0' for c in mwh)} THEN 'negative_value' END AS reason
+  FROM generation_actual) WHERE reason IS NOT NULL""",
+    }
+
+
+REFERENCE_SQL = _sql()
