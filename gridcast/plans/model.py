@@ -371,3 +371,43 @@ def score_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     b = predict(secondary, a, "prediction_b")
     return b.select("start", "prediction_a", "prediction_b",
                     combine(F.col("prediction_a"), F.col("prediction_b")).alias("prediction"))
+
+
+# Reference SQL (DuckDB) stating what the label and feature queries return.
+
+def _sql():
+    from gridcast.plans.sqlparts import PRICES, pct
+    h = f"""(SELECT start, avg(price_eur_mwh) AS avg_price FROM {PRICES} p
+            WHERE zone_id IN (SELECT zone_id FROM zones WHERE zone_code IN ('DE-LU', 'BE', 'FR'))
+            GROUP BY start)"""
+    lab = f"""(SELECT start, avg_price, change,
+              CAST(CASE WHEN change > 0.05 THEN 1 WHEN change < -0.05 THEN 2 ELSE 0 END AS INT) AS label,
+              CASE WHEN count(avg_price) OVER (ORDER BY start ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) = 24
+                   THEN avg(avg_price) OVER (ORDER BY start ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) END
+                AS rm24,
+              lag(avg_price) OVER (ORDER BY start) AS lag1
+       FROM (SELECT *, {pct('f', 'lag(f) OVER (ORDER BY start)', '1')} AS change FROM (
+             SELECT *, last_value(avg_price IGNORE NULLS) OVER (ORDER BY start
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f FROM {h} h0) h1) h2)"""
+
+    def z(c):
+        return f"CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN 0.0 ELSE {c} END"
+
+    return {
+        "price_movement_labels": f"SELECT start, avg_price, change, label FROM {lab} l",
+        "model_training_table": f"""
+SELECT start, {z('rm24')} AS rolling_mean_24, {z('change * 100')} AS price_change_1,
+       {z('lag1')} AS lag_1, label AS price_movement FROM {lab} l""",
+        "persistence_baseline_metrics": f"""
+WITH r AS (SELECT CAST(label AS DOUBLE) AS y,
+                  CAST(coalesce(lag(label) OVER (ORDER BY start), 0) AS DOUBLE) AS p FROM {lab} l),
+s AS (SELECT avg(CAST(y = p AS DOUBLE)) AS accuracy, avg(abs(y - p)) AS mae,
+             sqrt(avg((y - p) * (y - p))) AS rmse, stddev_pop(y) AS sy, stddev_pop(p) AS sp,
+             count(*) FILTER (WHERE abs(y) > 0.15) AS ne,
+             count(*) FILTER (WHERE abs(y) > 0.15 AND abs(p) > 0.15) AS hit FROM r)
+SELECT accuracy, mae, rmse, CASE WHEN sy = 0 THEN 0.0 ELSE 1 - abs(sy - sp) / sy END AS volatility_capture,
+       CASE WHEN ne = 0 THEN 0.0 ELSE hit / ne END AS extreme_accuracy FROM s""",
+    }
+
+
+REFERENCE_SQL = _sql()
