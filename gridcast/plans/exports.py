@@ -180,3 +180,19 @@ def transform_all_exports(spark: SparkSession, root: str) -> DataFrame:
         except Exception:
             report.append((name, "failed", 0))
     return spark.createDataFrame(report, "dataset string, status string, rows bigint")
+
+
+# Reference SQL (DuckDB) stating what the refine step returns.
+
+def _refine_sql() -> str:
+    from gridcast.plans.sqlparts import num, ts
+    return f"""
+SELECT row_number() OVER (ORDER BY start_date ASC NULLS LAST, end_date ASC NULLS LAST,
+         published_at ASC NULLS LAST, area_id ASC NULLS LAST) AS position, * FROM (
+  SELECT area_id, {ts('start_date')} AS start_date, {ts('end_date')} AS end_date,
+         {num('total_grid_load_mwh')} AS total_grid_load_mwh, {num('residual_load_mwh')} AS residual_load_mwh,
+         {num('pumped_storage_mwh')} AS pumped_storage_mwh, published_at FROM load_actual)
+WHERE start_date IS NOT NULL OR end_date IS NOT NULL"""
+
+
+REFINE_EXPORT_SQL = _refine_sql()
