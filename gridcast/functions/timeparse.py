@@ -2,9 +2,10 @@
 
 Exports carry local wall-clock times as text, e.g. ``Oct 27, 2024 2:15 AM`` for
 intervals and ``Oct 1, 2024`` for months and years. Parsing is done with
-built-in expressions only (regular expression plus ``try_make_timestamp_ntz``)
-so it stays inside whole-stage code generation, does not depend on the session
-time zone, and is exact about case: ``oct 27, 2024`` is not a valid label.
+built-in expressions only (an exact regular expression guard, then Spark's
+datetime formatter) so it stays inside whole-stage code generation, does not
+depend on the session time zone, and is exact about case: ``oct 27, 2024`` is
+not a valid label.
 Anything that does not match, including impossible dates such as
 ``Feb 30, 2024``, becomes NULL instead of failing the job.
 """
@@ -39,25 +40,26 @@ def _quote(name: str) -> str:
 _MONTH_ARRAY = "array(" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + ")"
 
 
+def _offset_parse_sql(c: str, rx: str, fmt: str) -> str:
+    # The text is parsed with an explicit +0000 offset, so the instant does not
+    # depend on the session time zone, and the instant's seconds since the
+    # epoch are added to the zone-less epoch: the result is the wall-clock
+    # label itself, even for local times that a daylight-saving zone skips.
+    return (f"CASE WHEN {c} RLIKE '{rx}' THEN timestampadd(SECOND, unix_seconds("
+            f"try_to_timestamp(concat({c}, ' +0000'), '{fmt} Z')), "
+            f"TIMESTAMP_NTZ '1970-01-01 00:00:00') END")
+
+
 def interval_time_sql(name: str) -> str:
     """SQL text of :func:`parse_interval_time` for a column name."""
-    c = _quote(name)
     rx = INTERVAL_PATTERN.replace("\\", "\\\\")
-    part = [f"regexp_extract({c}, '{rx}', {i})" for i in range(1, 7)]
-    hour = f"(CAST({part[3]} AS INT) % 12 + IF({part[5]} = 'PM', 12, 0))"
-    return (f"CASE WHEN {c} RLIKE '{rx}' THEN try_make_timestamp_ntz("
-            f"CAST({part[2]} AS INT), array_position({_MONTH_ARRAY}, {part[0]}), "
-            f"CAST({part[1]} AS INT), {hour}, CAST({part[4]} AS INT), 0) END")
+    return _offset_parse_sql(_quote(name), rx, "MMM d, yyyy h:mm a")
 
 
 def export_timestamp_sql(name: str) -> str:
     """SQL text of :func:`parse_export_timestamp` for a column name."""
-    c = _quote(name)
     rx = DATE_PATTERN.replace("\\", "\\\\")
-    part = [f"regexp_extract({c}, '{rx}', {i})" for i in range(1, 4)]
-    return (f"CASE WHEN {c} RLIKE '{rx}' THEN try_make_timestamp_ntz("
-            f"CAST({part[2]} AS INT), array_position({_MONTH_ARRAY}, {part[0]}), "
-            f"CAST({part[1]} AS INT), 0, 0, 0) END")
+    return _offset_parse_sql(_quote(name), rx, "MMM d, yyyy")
 
 
 def _month_number(text: Column) -> Column:

@@ -26,6 +26,8 @@ def pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequence[str] |
     """
     columns = list(columns)
     names = list(names) if names is not None else columns
+    if len(columns) > 12:
+        return _exploded_pairwise_corr(df, columns, names, a, b)
     aggs = []
     pairs = []
     for i, x in enumerate(columns):
@@ -54,6 +56,38 @@ def pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequence[str] |
     return stats.select(F.inline(F.array(*rows)))
 
 
+def _exploded_pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequence[str],
+                            a: str, b: str) -> DataFrame:
+    """Wide inputs: every row is exploded into one (pair, x, y) row per column
+    pair and a plain grouped aggregation computes the co-moments, so the
+    generated code stays small however many columns there are. The number of
+    pairs is fixed by the schema, not by the data."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+
+    def q(c: str) -> str:
+        return "`" + c.replace("`", "``") + "`"
+
+    # One SQL expression for the whole pair list keeps plan building cheap.
+    structs = ", ".join(
+        f"named_struct('_i', {i}, '_j', {j}, '_x', CAST({q(columns[i])} AS DOUBLE), "
+        f"'_y', CAST({q(columns[j])} AS DOUBLE))" for i, j in pairs)
+    exploded = df.selectExpr(f"inline(array({structs}))")
+    stats = exploded.groupBy("_i", "_j").agg(
+        F.regr_count("_y", "_x").alias("n"), F.regr_sxy("_y", "_x").alias("sxy"),
+        F.regr_sxx("_y", "_x").alias("sxx"), F.regr_syy("_y", "_x").alias("syy"))
+    n = F.col("n")
+    r = F.when(F.col("_i") == F.col("_j"),
+               F.when((n >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
+        F.when(n >= 2, _corr(F.col("sxy"), F.col("sxx"), F.col("syy"))))
+    name_of = F.expr("array(" + ", ".join("'" + x.replace("'", "\\'") + "'" for x in names) + ")")
+    stats = stats.select("_i", "_j", r.alias("corr"), n.alias("n"))
+    both = stats.select(F.explode(F.array_distinct(F.array(
+        F.struct(F.col("_i").alias("p"), F.col("_j").alias("q")),
+        F.struct(F.col("_j").alias("p"), F.col("_i").alias("q"))))).alias("pq"), "corr", "n")
+    return both.select(F.element_at(name_of, F.col("pq.p") + 1).alias(a),
+                       F.element_at(name_of, F.col("pq.q") + 1).alias(b), "corr", "n")
+
+
 def linear_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` per group over complete pairs.
 
