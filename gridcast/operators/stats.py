@@ -26,7 +26,7 @@ def pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequence[str] |
     """
     columns = list(columns)
     names = list(names) if names is not None else columns
-    if len(columns) > 12:
+    if len(columns) > 2:
         return _exploded_pairwise_corr(df, columns, names, a, b)
     aggs = []
     pairs = []

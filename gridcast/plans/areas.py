@@ -108,8 +108,14 @@ def _double_columns(df: DataFrame) -> list[str]:
 
 
 def median_filled(spark: SparkSession, root: str, approx: bool = False) -> DataFrame:
-    """The joined table with every double column's gaps filled by its median."""
-    j = join_area_feeds(spark, root)
+    """The joined table with every double column's gaps filled by its median.
+
+    The join is read twice (statistics, then the fill), so it is checkpointed
+    once instead of recomputing its seven feeds.
+    """
+    from gridcast.operators.ordering import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    j = join_area_feeds(spark, root).checkpoint(eager=True)
     cols = _double_columns(j)
     medians = approx_medians(j, cols) if approx else exact_medians(j, cols)
     return fill_values(j, medians)
@@ -149,11 +155,13 @@ def finalized_rows(spark: SparkSession, root: str) -> DataFrame:
     generation imbalance (before filling), medians filled, price features per
     area, and the consumption imbalance (after filling)."""
     from gridcast.operators.features import price_features
+    from gridcast.operators.ordering import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     j = join_area_feeds(spark, root)
     fc_cols = [c for c in j.columns if "forecast_generation" in c]
     total = row_sum(fc_cols)
     j = j.select("*", total.alias("total_forecast_generation"),
-                 (F.col("total_mwh") - total).alias("generation_imbalance"))
+                 (F.col("total_mwh") - total).alias("generation_imbalance")).checkpoint(eager=True)
     cols = _double_columns(j)
     filled = fill_values(j, exact_medians(j, cols))
     feats = price_features(filled, ["area_id"])
