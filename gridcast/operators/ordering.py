@@ -73,3 +73,37 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], keys: Sequence[str
     else:
         out = out.drop("_cnt")
     return out.drop("_g", "_g0")
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
+                      percentiles: Sequence[float]) -> DataFrame:
+    """Exact percentiles of ``value`` per group with linear interpolation between
+    the closest ranks (0-based position ``p * (n - 1)`` in ascending order).
+
+    Values are ranked by a distributed sort, so no task holds a whole group or
+    a map of its distinct values; only the one or two rows around each wanted
+    position are aggregated. Groups without present values do not appear.
+    Output: the keys and ``p0, p1, ...`` in the order of ``percentiles``.
+    """
+    keys = list(keys)
+    present = df.select(*keys, value).where(F.col(value).isNotNull())
+    ranked = number_rows(present, [F.col(value)], keys=keys, name="_r", count_name="_n")
+    pos = [F.lit(p) * (F.col("_n") - 1) for p in percentiles]
+    lo = [F.floor(x).cast("long") + 1 for x in pos]
+    wanted = None
+    for lo_i in lo:
+        hit = (F.col("_r") == lo_i) | (F.col("_r") == lo_i + 1)
+        wanted = hit if wanted is None else wanted | hit
+    picked = ranked.where(wanted)
+    aggs = []
+    for i, (x, lo_i) in enumerate(zip(pos, lo)):
+        aggs += [F.max(F.when(F.col("_r") == lo_i, F.col(value))).alias(f"_lo{i}"),
+                 F.max(F.when(F.col("_r") == lo_i + 1, F.col(value))).alias(f"_hi{i}"),
+                 F.max(x - F.floor(x)).alias(f"_f{i}")]
+    g = picked.groupBy(*keys).agg(*aggs)
+    out = []
+    for i in range(len(percentiles)):
+        lo_v, hi_v, f = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
+        out.append(F.when((f == 0) | hi_v.isNull(), lo_v)
+                   .otherwise(lo_v + f * (hi_v - lo_v)).alias(f"p{i}"))
+    return g.select(*keys, *out)

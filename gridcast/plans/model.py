@@ -270,7 +270,8 @@ def load_models(spark: SparkSession, path: str):
     return PipelineModel.load(f"{path}/primary"), PipelineModel.load(f"{path}/secondary"), bounds
 
 
-def _train(spark: SparkSession, root: str, leak_free: bool) -> TrainedJob:
+def _train(spark: SparkSession, root: str, leak_free: bool,
+           which: tuple[str, ...] = ("primary", "secondary")) -> TrainedJob:
     r = labelled_rows(average_price_series(spark, root))
     if leak_free:
         r = _with_next_label(r)
@@ -289,10 +290,15 @@ def _train(spark: SparkSession, root: str, leak_free: bool) -> TrainedJob:
     scaled = scaled.checkpoint(eager=True)
     train = smote(scaled.where(~F.col("is_test")), FEATURES, LABEL, k=5, seed=SEED)
     train = train.checkpoint(eager=True)
-    primary = fit_classifier(train, primary_classifier())
-    secondary = fit_classifier(train, secondary_classifier())
+    primary = fit_classifier(train, primary_classifier()) if "primary" in which else None
+    secondary = fit_classifier(train, secondary_classifier()) if "secondary" in which else None
     path = _model_dir(spark, root, "leak_free" if leak_free else "default")
-    save_models(spark, path, primary, secondary, bounds)
+    if primary is not None and secondary is not None:
+        save_models(spark, path, primary, secondary, bounds)
+    else:
+        for name, m in (("primary", primary), ("secondary", secondary)):
+            if m is not None:
+                m.write().overwrite().save(f"{path}/{name}-only")
     return TrainedJob(scaled, scaled.where(F.col("is_test")), bounds, primary, secondary, path)
 
 
@@ -334,20 +340,20 @@ def train_and_evaluate_leak_free(spark: SparkSession, root: str) -> DataFrame:
     return evaluation_metrics(_test_predictions(job), LABEL, "prediction")
 
 
-def _job(spark: SparkSession, root: str) -> TrainedJob:
-    return _train(spark, root, leak_free=False)
+def _job(spark: SparkSession, root: str, which=("primary", "secondary")) -> TrainedJob:
+    return _train(spark, root, leak_free=False, which=which)
 
 
 def train_primary_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Test-row predictions of the first boosted-tree model (model saved)."""
-    job = _job(spark, root)
+    job = _job(spark, root, ("primary",))
     return predict(job.primary, job.test.select("start", LABEL, *FEATURES), "prediction") \
         .select("start", LABEL, "prediction")
 
 
 def train_secondary_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Test-row predictions of the second boosted-tree model (model saved)."""
-    job = _job(spark, root)
+    job = _job(spark, root, ("secondary",))
     return predict(job.secondary, job.test.select("start", LABEL, *FEATURES), "prediction") \
         .select("start", LABEL, "prediction")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import is_plain_number
 from gridcast.functions.timeparse import parse_interval_time
+from gridcast.operators.ordering import exact_percentiles
 from gridcast.operators.revisions import count_repeats, current_rows
 from gridcast.plans.common import run_folder
 from gridcast.sources.tables import FEEDS, read_table
@@ -94,10 +95,11 @@ def publication_latency(spark: SparkSession, root: str) -> DataFrame:
     d = first.select("area_id", delay.alias("delay"))
     g = d.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("intervals"),
-        F.percentile("delay", [0.5, 0.95]).alias("_p"),
         F.avg((F.col("delay") > 360).cast("double")).alias("late_share"))
-    return g.select("area_id", "intervals", F.col("_p")[0].alias("p50_minutes"),
-                    F.col("_p")[1].alias("p95_minutes"), "late_share")
+    p = exact_percentiles(d, ["area_id"], "delay", [0.5, 0.95])
+    return g.join(p, "area_id", "left").select(
+        "area_id", "intervals", F.col("p0").alias("p50_minutes"),
+        F.col("p1").alias("p95_minutes"), "late_share")
 
 
 def revision_stats(spark: SparkSession, root: str) -> DataFrame:

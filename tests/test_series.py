@@ -61,3 +61,18 @@ def test_number_rows_within_keys(spark):
         assert r.r == 50 - int(r.v)
         assert r.n == 50
     assert len(got) == 150
+
+
+def test_exact_percentiles_equal_interpolated_ranks(spark):
+    from gridcast.operators.ordering import exact_percentiles
+    rnd = random.Random(11)
+    rows = [(k, rnd.choice([None, rnd.random(), 1.0, 2.0])) for k in range(4) for _ in range(37)]
+    rows += [(9, 5.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: (r.p0, r.p1) for r in exact_percentiles(df, ["k"], "v", [0.5, 0.95]).collect()}
+    exp = {r.k: tuple(r.p) for r in df.groupBy("k").agg(
+        F.percentile("v", [0.5, 0.95]).alias("p")).collect() if r.p is not None}
+    assert set(got) == set(exp)
+    for k in exp:
+        for g, e in zip(got[k], exp[k]):
+            assert abs(g - e) < 1e-12
