@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def _corr(sxy: Column, sxx: Column, syy: Column) -> Column:
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so clamp only a present value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequence[str] | None = None,
