@@ -391,3 +391,17 @@ UNION ALL SELECT day, 'all', NULL, NULL, sum(v), count(DISTINCT area_id) FROM j
 
 
 REFERENCE_SQL = _sql()
+
+
+def _consumption_corr_sql() -> str:
+    from gridcast.plans.areas import _corr_sql
+    from gridcast.plans.sqlparts import PRICES, current
+    la = current("load_actual", ["area_id"], ["total_grid_load_mwh", "residual_load_mwh",
+                                              "pumped_storage_mwh"])
+    src = f"""SELECT p.price_eur_mwh, l.total_grid_load_mwh, l.residual_load_mwh, l.pumped_storage_mwh
+FROM {la} l JOIN grid_areas g USING (area_id) JOIN {PRICES} p ON p.zone_id = g.zone_id AND p.start = l.start"""
+    return _corr_sql(src, ["price_eur_mwh", "total_grid_load_mwh", "residual_load_mwh",
+                           "pumped_storage_mwh"])
+
+
+REFERENCE_SQL["consumption_vs_price"] = _consumption_corr_sql()

@@ -19,6 +19,7 @@ KEYS = {
     "solar_capture_price": ["area_id", "month"],
     "load_weekly_profile": ["zone_code", "day_of_week", "hour_of_day"],
     "zone_load_rollup": ["day", "level", "zone_code", "operator"],
+    "consumption_vs_price": ["col_a", "col_b"],
 }
 
 
