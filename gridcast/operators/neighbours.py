@@ -4,7 +4,7 @@ Neighbour search joins each point only with points in the adjacent cells of a
 grid over the feature space. With cell width ``w`` every point closer than
 ``w`` lies in one of the ``3^d`` cells around it, so a point whose k-th
 candidate is within ``w`` has its exact k nearest neighbours. Points not yet
-resolved are searched again with doubled cells; the last round uses cells
+resolved are searched again with cells four times wider; the last round uses cells
 wider than the whole (unit-scaled) space, so every point is resolved exactly.
 No candidate list is capped.
 
@@ -42,7 +42,9 @@ def nearest_neighbours(points: DataFrame, features: Sequence[str], label: str, k
     sizes = points.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     pts = points.join(F.broadcast(sizes), label)
     n_max = max([r[0] for r in sizes.collect()] or [1])
-    w = max(span * (8.0 / (3 ** d * max(n_max, 1))) ** (1.0 / d) / 2.0, 1e-6)
+    # First cells sized so that a uniform class would put about 4k points in a
+    # point's 3^d neighbouring cells; each further round widens them fourfold.
+    w = max(span * (4.0 * k / (3 ** d * max(n_max, 1))) ** (1.0 / d), 1e-6)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     pending = pts
     found = []
@@ -82,7 +84,7 @@ def nearest_neighbours(points: DataFrame, features: Sequence[str], label: str, k
         pending = pending.join(done, [label, "idx"], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        w *= 2.0
+        w *= 4.0
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
