@@ -9,6 +9,8 @@ many tasks:
    sorts its own range.
 2. Each row is tagged with its partition index and a per-partition running id;
    the tagged table is checkpointed so the layout stays fixed.
+   Identical rows are told apart by a tiebreaker from the input layout, so
+   even a run of copies is split over several ranges.
 3. A table with one row per partition gives each partition's offset, so the
    global position is ``offset + index within the partition``.
 4. Within keys, the position is the global position minus the key's first
@@ -44,9 +46,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], keys: Sequence[str
     keys = list(keys)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    # A last tiebreaker taken from the input layout lets the range partitioner
+    # split a run of identical rows (copies) across tasks; rows equal in every
+    # sort column are interchangeable, so which of them comes first is free.
     order_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o
-                                             for o in order]
-    tagged = (df.orderBy(*order_cols)
+                                             for o in order] + [F.col("_tie")]
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order_cols)
+              .drop("_tie")
               .select("*", F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_mid"))
               .checkpoint(eager=True))

@@ -27,8 +27,7 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
                  carried: Iterable[str] = (), *, start_text: str = "start_date",
                  published: str = "published_at", parse=parse_interval_time,
                  with_end: bool = False, with_published: bool = False,
-                 with_versions: bool = False, keep_label: bool = False,
-                 cluster_by: Sequence[str] | None = None) -> DataFrame:
+                 with_versions: bool = False, keep_label: bool = False) -> DataFrame:
     """Latest revision per identity, with ``start`` parsed and NaN as NULL.
 
     Rows whose start does not parse are dropped. The result has the key
@@ -43,7 +42,7 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
                       *([parse("end_date").alias("end_date")] if with_end else []),
                       *measures, *carried, published).where(F.col("start").isNotNull())
     pub = F.col(published)
-    aggs = [F.max("start").alias("start")]
+    aggs = []
     if with_end:
         aggs.append(F.max_by("end_date", pub).alias("end_date"))
     aggs += [F.max_by(m, pub).alias(m) for m in measures]
@@ -52,12 +51,9 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
         aggs.append(F.max(pub).alias(published))
     if with_versions:
         aggs.append(F.count_distinct(pub).alias("versions"))
-    if cluster_by:
-        dated = dated.repartition(*cluster_by)
-        aggs = aggs[1:]
-        latest = dated.groupBy(*keys, "start", start_text).agg(*aggs)
-    else:
-        latest = dated.groupBy(*keys, start_text).agg(*aggs)
+    # ``start`` follows from the label, so grouping by it as well costs nothing
+    # and keeps it available without an extra aggregate.
+    latest = dated.groupBy(*keys, start_text, "start").agg(*aggs)
     out = [*keys, *([start_text] if keep_label else []), "start",
            *(["end_date"] if with_end else []),
            *[nan_to_null(m).alias(m) for m in measures], *carried,

@@ -1,9 +1,10 @@
 """The seven-feed area table and the jobs built on it.
 
-Every area feed is reduced to its current rows and hash-partitioned by
-``(area_id, start)`` once; the joins between feeds then need no further
-shuffle. The zone price is attached last through the small area-to-zone map
-and the price table, which the optimizer broadcasts when their measured size
+Every area feed is reduced to its current rows with partial aggregation (so
+repeated copies collapse before any shuffle) and joined on ``(area_id,
+start)``, which is unique per feed after that step, so the joins have no hot
+keys. The zone price is attached last through the small area-to-zone map and
+the price table, which the optimizer broadcasts when their measured size
 allows and joins by sort-merge (with skew splitting) otherwise.
 """
 
@@ -19,7 +20,6 @@ from gridcast.operators.stats import pairwise_corr
 from gridcast.plans.common import area_zones, feed, prices
 
 ON = ["area_id", "start"]
-CLUSTER = ("area_id", "start")
 
 # Columns of the joined table, in order.
 JOINED_COLUMNS = (
@@ -44,8 +44,8 @@ CORRELATION_FEATURES = ("price_eur_mwh", "total_grid_load_mwh", "residual_load_m
 
 
 def area_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Current rows of an area feed, partitioned by (area_id, start)."""
-    return feed(spark, root, name, cluster_by=CLUSTER)
+    """Current rows of an area feed: one row per (area_id, start) and key."""
+    return feed(spark, root, name)
 
 
 def net_exchange(spark: SparkSession, root: str, name: str) -> DataFrame:

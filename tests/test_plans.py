@@ -35,10 +35,12 @@ def test_scans_read_only_needed_columns(spark, sf):
     assert flows and all("export_mwh" not in s for s in flows)
 
 
-def test_area_join_shuffles_each_feed_once(spark, sf):
-    plan = _plan(areas.join_area_feeds(spark, sf))
-    # One hash exchange per area feed on (area_id, start) before the feed's own
-    # aggregation; none between the joins.
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    on_area_start = [e for e in exchanges if e.startswith("area_id") and "start" in e]
-    assert len(on_area_start) <= 8
+def test_feeds_collapse_copies_before_shuffling(spark, sf):
+    plan = _plan(areas.join_area_feeds(spark, sf)).splitlines()
+    # Every exchange below a latest-revision aggregation is fed by its partial
+    # aggregation, so copies of one row never travel to one task together.
+    for i, line in enumerate(plan):
+        if "Exchange hashpartitioning" in line and i + 1 < len(plan):
+            below = plan[i + 1]
+            if "FileScan" in below or "Filter" in below or "Project" in below:
+                raise AssertionError("raw rows shuffled without partial aggregation: " + line)
