@@ -30,3 +30,18 @@ def join_feeds(base: DataFrame, feeds: Sequence[tuple[DataFrame, str]], on: Sequ
             renamed.append(df[c].alias(name))
         out = out.join(df.select(*renamed), on=on, how=how)
     return out
+
+
+# Row bound for the small side of a join to be broadcast: a few tens of bytes
+# per row in the hashed relation keeps it well under executor memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
+    unchanged (the optimizer then picks a shuffle join, with adaptive skew
+    splitting). The check reads at most ``max_rows + 1`` rows."""
+    from pyspark.sql import functions as F
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -27,7 +27,8 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
                  carried: Iterable[str] = (), *, start_text: str = "start_date",
                  published: str = "published_at", parse=parse_interval_time,
                  with_end: bool = False, with_published: bool = False,
-                 with_versions: bool = False, keep_label: bool = False) -> DataFrame:
+                 with_versions: bool = False, keep_label: bool = False,
+                 by_label: bool = True) -> DataFrame:
     """Latest revision per identity, with ``start`` parsed and NaN as NULL.
 
     Rows whose start does not parse are dropped. The result has the key
@@ -53,8 +54,11 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
         aggs.append(F.count_distinct(pub).alias("versions"))
     # ``start`` follows from the label, so grouping by it as well costs nothing
     # and keeps it available without an extra aggregate.
-    latest = dated.groupBy(*keys, start_text, "start").agg(*aggs)
-    out = [*keys, *([start_text] if keep_label else []), "start",
+    if by_label:
+        latest = dated.groupBy(*keys, start_text, "start").agg(*aggs)
+    else:
+        latest = dated.groupBy(*keys, "start").agg(*aggs)
+    out = [*keys, *([start_text] if keep_label and by_label else []), "start",
            *(["end_date"] if with_end else []),
            *[nan_to_null(m).alias(m) for m in measures], *carried,
            *([published] if with_published else []),

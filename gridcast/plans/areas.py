@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import row_sum
 from gridcast.operators.impute import approx_medians, exact_medians, fill_values
-from gridcast.operators.joins import join_feeds
+from gridcast.operators.joins import bounded_broadcast, join_feeds
 from gridcast.operators.stats import pairwise_corr
 from gridcast.plans.common import area_zones, feed, prices
 
@@ -44,8 +44,9 @@ CORRELATION_FEATURES = ("price_eur_mwh", "total_grid_load_mwh", "residual_load_m
 
 
 def area_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Current rows of an area feed: one row per (area_id, start) and key."""
-    return feed(spark, root, name)
+    """Current rows of an area feed: one row per (area_id, start) and key,
+    partitioned so that the joins on (area_id, start) need no further shuffle."""
+    return feed(spark, root, name, by_label=False)
 
 
 def net_exchange(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,9 +59,15 @@ def net_exchange(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def area_prices(spark: SparkSession, root: str, area_rows: DataFrame) -> DataFrame:
-    """Attach the price of each row's zone at the same start."""
-    with_zone = area_rows.join(area_zones(spark, root), "area_id")
-    return with_zone.join(prices(spark, root), ["zone_id", "start"])
+    """Attach the price of each row's zone at the same start.
+
+    The area-to-zone map (one row per area) and the current prices (one row
+    per zone and hour) are broadcast after a row-count check, so the large
+    area side keeps its partitioning and a zone that holds many areas causes
+    no skew; past the bound the optimizer falls back to shuffle joins.
+    """
+    with_zone = area_rows.join(bounded_broadcast(area_zones(spark, root)), "area_id")
+    return with_zone.join(bounded_broadcast(prices(spark, root)), ["zone_id", "start"])
 
 
 def join_area_feeds(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import present_sum
 from gridcast.functions.timeparse import hour_start, month_start
+from gridcast.operators.joins import bounded_broadcast
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.stats import fit_band, linear_fit, pairwise_corr
 from gridcast.plans.areas import ON, area_feed, area_prices, net_exchange
@@ -177,8 +178,9 @@ def counterpart_import_price(spark: SparkSession, root: str) -> DataFrame:
 
     Every flow row takes its counterpart zone's price at the start of its hour.
     The hub zone is the counterpart of a large share of rows; the price side
-    is one row per zone and hour and is broadcast by the optimizer when small,
-    otherwise adaptive skew handling splits the hub's partition.
+    is one row per zone and hour and is broadcast after a row-count check, so
+    the hub causes no skew; past the bound adaptive skew handling splits the
+    hub's partition of a shuffle join.
     """
     f = feed(spark, root, "border_flows").where(F.col("import_mwh").isNotNull())
     f = f.select("area_id", "counterpart_zone_id", "start", "import_mwh",
@@ -186,7 +188,7 @@ def counterpart_import_price(spark: SparkSession, root: str) -> DataFrame:
     p = prices(spark, root).where(F.col("price_eur_mwh").isNotNull()).select(
         F.col("zone_id").alias("counterpart_zone_id"), F.col("start").alias("hour"),
         "price_eur_mwh")
-    j = f.join(p, ["counterpart_zone_id", "hour"])
+    j = f.join(bounded_broadcast(p), ["counterpart_zone_id", "hour"])
     g = j.groupBy("area_id", month_start("start").alias("month")).agg(
         F.sum("import_mwh").alias("import_mwh"),
         F.sum(F.col("import_mwh") * F.col("price_eur_mwh")).alias("_w"))
@@ -198,10 +200,10 @@ def solar_capture_price(spark: SparkSession, root: str) -> DataFrame:
     """Solar-weighted zone price per area and month against the plain average."""
     g = feed(spark, root, "generation_actual").where(F.col("solar_mwh").isNotNull())
     g = g.select("area_id", "start", "solar_mwh", hour_start("start").alias("hour"))
-    g = g.join(area_zones(spark, root), "area_id")
+    g = g.join(bounded_broadcast(area_zones(spark, root)), "area_id")
     p = prices(spark, root).where(F.col("price_eur_mwh").isNotNull()).select(
         "zone_id", F.col("start").alias("hour"), "price_eur_mwh")
-    j = g.join(p, ["zone_id", "hour"])
+    j = g.join(bounded_broadcast(p), ["zone_id", "hour"])
     a = j.groupBy("area_id", month_start("start").alias("month")).agg(
         F.sum("solar_mwh").alias("solar_mwh"),
         F.sum(F.col("solar_mwh") * F.col("price_eur_mwh")).alias("_w"),
@@ -213,8 +215,8 @@ def solar_capture_price(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_with_zone(spark: SparkSession, root: str) -> DataFrame:
     areas = read_table(spark, root, "grid_areas").select("area_id", "zone_id", "operator_code")
-    return feed(spark, root, "load_actual").join(areas, "area_id").join(zones(spark, root),
-                                                                        "zone_id")
+    return (feed(spark, root, "load_actual").join(bounded_broadcast(areas), "area_id")
+            .join(zones(spark, root), "zone_id"))
 
 
 def zone_load_rollup(spark: SparkSession, root: str) -> DataFrame:
