@@ -176,6 +176,16 @@ def finalized_rows(spark: SparkSession, root: str) -> DataFrame:
                             - F.col("total_grid_load_mwh_forecast_consumption"))
 
 
+def area_price_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-area row-window price features of the median-filled area table, with
+    the generation and consumption imbalances: the rows the finalize job
+    resamples to its three grains."""
+    from gridcast.operators.features import PRICE_FEATURES
+    f = finalized_rows(spark, root)
+    return f.select("area_id", "start", "price_eur_mwh", *PRICE_FEATURES,
+                    "total_forecast_generation", "generation_imbalance", "consumption_imbalance")
+
+
 def finalize_grains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the hourly, daily and weekly tables of the finalized area rows, time
     column first; return ``(grain, path, rows)`` per written table."""
