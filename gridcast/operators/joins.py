@@ -37,11 +37,19 @@ def join_feeds(base: DataFrame, feeds: Sequence[tuple[DataFrame, str]], on: Sequ
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
     unchanged (the optimizer then picks a shuffle join, with adaptive skew
-    splitting). The check reads at most ``max_rows + 1`` rows."""
+    splitting). The check reads at most ``max_rows + 1`` rows.
+
+    ``bound`` is an optional input with at least as many rows as ``df`` (for
+    instance the raw table that ``df`` filters or deduplicates); its rows are
+    counted instead, which proves the same bound without computing ``df``
+    twice, and for a plain table scan is answered from file footers.
+    """
     from pyspark.sql import functions as F
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -18,6 +18,7 @@ from gridcast.operators.impute import approx_medians, exact_medians, fill_values
 from gridcast.operators.joins import bounded_broadcast, join_feeds
 from gridcast.operators.stats import pairwise_corr
 from gridcast.plans.common import area_zones, feed, prices
+from gridcast.sources.tables import read_table
 
 ON = ["area_id", "start"]
 
@@ -62,12 +63,15 @@ def area_prices(spark: SparkSession, root: str, area_rows: DataFrame) -> DataFra
     """Attach the price of each row's zone at the same start.
 
     The area-to-zone map (one row per area) and the current prices (one row
-    per zone and hour) are broadcast after a row-count check, so the large
-    area side keeps its partitioning and a zone that holds many areas causes
-    no skew; past the bound the optimizer falls back to shuffle joins.
+    per zone and hour, never more than the raw price rows, which are the ones
+    counted) are broadcast after a row-count check, so the large area side
+    keeps its partitioning and a zone that holds many areas causes no skew;
+    past the bound the optimizer falls back to shuffle joins.
     """
     with_zone = area_rows.join(bounded_broadcast(area_zones(spark, root)), "area_id")
-    return with_zone.join(bounded_broadcast(prices(spark, root)), ["zone_id", "start"])
+    price_rows = bounded_broadcast(prices(spark, root),
+                                   bound=read_table(spark, root, "zone_prices"))
+    return with_zone.join(price_rows, ["zone_id", "start"])
 
 
 def join_area_feeds(spark: SparkSession, root: str) -> DataFrame:

@@ -188,7 +188,7 @@ def counterpart_import_price(spark: SparkSession, root: str) -> DataFrame:
     p = prices(spark, root).where(F.col("price_eur_mwh").isNotNull()).select(
         F.col("zone_id").alias("counterpart_zone_id"), F.col("start").alias("hour"),
         "price_eur_mwh")
-    j = f.join(bounded_broadcast(p), ["counterpart_zone_id", "hour"])
+    j = f.join(bounded_broadcast(p, bound=read_table(spark, root, "zone_prices")), ["counterpart_zone_id", "hour"])
     g = j.groupBy("area_id", month_start("start").alias("month")).agg(
         F.sum("import_mwh").alias("import_mwh"),
         F.sum(F.col("import_mwh") * F.col("price_eur_mwh")).alias("_w"))
@@ -203,7 +203,7 @@ def solar_capture_price(spark: SparkSession, root: str) -> DataFrame:
     g = g.join(bounded_broadcast(area_zones(spark, root)), "area_id")
     p = prices(spark, root).where(F.col("price_eur_mwh").isNotNull()).select(
         "zone_id", F.col("start").alias("hour"), "price_eur_mwh")
-    j = g.join(bounded_broadcast(p), ["zone_id", "hour"])
+    j = g.join(bounded_broadcast(p, bound=read_table(spark, root, "zone_prices")), ["zone_id", "hour"])
     a = j.groupBy("area_id", month_start("start").alias("month")).agg(
         F.sum("solar_mwh").alias("solar_mwh"),
         F.sum(F.col("solar_mwh") * F.col("price_eur_mwh")).alias("_w"),
