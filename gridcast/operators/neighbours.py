@@ -70,17 +70,21 @@ def nearest_neighbours(points: DataFrame, features: Sequence[str], label: str, k
         cand = cand.select(label, "idx", "_nc", "nb_idx", dist.alias("_d"))
         w_rank = Window.partitionBy(label, "idx").orderBy("_d", "nb_idx")
         ranked = cand.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
+        if last:
+            found.append(ranked.select(label, "idx", "rank", "nb_idx"))
+            break
+        # At most k rows per searched point: written once, so the candidate join
+        # feeds both the resolved neighbours and the next round's pending set.
+        ranked = ranked.checkpoint(eager=True)
         need = F.least(F.lit(k), F.col("_nc") - 1)
         stats = ranked.groupBy(label, "idx").agg(F.count(F.lit(1)).alias("_got"),
                                                  F.max("_d").alias("_kd"),
                                                  F.first("_nc").alias("_nc"))
-        ok = (F.col("_got") >= need) & ((F.col("_kd") <= F.lit(w)) | F.lit(last)
+        ok = (F.col("_got") >= need) & ((F.col("_kd") <= F.lit(w))
                                         | (F.col("_got") == F.col("_nc") - 1))
         done = stats.where(ok).select(label, "idx")
         found.append(ranked.join(done, [label, "idx"], "left_semi")
                      .select(label, "idx", "rank", "nb_idx"))
-        if last:
-            break
         pending = pending.join(done, [label, "idx"], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
