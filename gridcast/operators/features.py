@@ -47,9 +47,12 @@ def rolling_volatility(df: DataFrame, keys: Sequence[str], order: str, value: st
 
 
 def price_features(df: DataFrame, keys: Sequence[str], order: str = "start",
-                   value: str = "price_eur_mwh", block_rows: int = 4096) -> DataFrame:
-    """Add the eight price features to every row of each series."""
-    s = BlockedSeries(df, keys, order, lookback=167, block_rows=block_rows)
+                   value: str = "price_eur_mwh", block_rows: int = 4096,
+                   materialize: bool = True) -> DataFrame:
+    """Add the eight price features to every row of each series (``materialize``:
+    see :class:`BlockedSeries`; off for an input that is cheap to recompute)."""
+    s = BlockedSeries(df, keys, order, lookback=167, block_rows=block_rows,
+                      materialize=materialize)
     p = F.col(value)
     f = s.forward_fill(s.frame, value, "_filled")
     w = s.window

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timeparse import day_start
+from gridcast.operators.ordering import ensure_checkpoint_dir
 
 POS = "_pos"
 BLOCK = "_block"
@@ -67,9 +68,16 @@ class BlockedSeries:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: str, lookback: int,
-                 block_rows: int = 4096, bucket: Column | None = None):
+                 block_rows: int = 4096, bucket: Column | None = None,
+                 materialize: bool = True):
         if lookback < 1 or block_rows < lookback:
             raise ValueError("need 1 <= lookback <= block_rows")
+        if materialize:
+            # The layout reads its input four times (bucket counts, numbering,
+            # carry-in segments, blocks); a shuffle-derived input such as a
+            # latest-revision feed is computed once and read back instead.
+            ensure_checkpoint_dir(df.sparkSession)
+            df = df.checkpoint(eager=True)
         self.keys = list(keys)
         self.order = order
         self.lookback = lookback

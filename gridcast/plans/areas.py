@@ -175,7 +175,7 @@ def finalized_rows(spark: SparkSession, root: str) -> DataFrame:
                  (F.col("total_mwh") - total).alias("generation_imbalance")).checkpoint(eager=True)
     cols = _double_columns(j)
     filled = fill_values(j, exact_medians(j, cols))
-    feats = price_features(filled, ["area_id"])
+    feats = price_features(filled, ["area_id"], materialize=False)
     return feats.withColumn("consumption_imbalance", F.col("total_grid_load_mwh")
                             - F.col("total_grid_load_mwh_forecast_consumption"))
 
