@@ -95,12 +95,15 @@ def _refine_all(spark: SparkSession, root: str, out: str) -> list[tuple]:
         raw = read_table(spark, root, name)
         rows_in = raw.count()
         ref = refined(raw, date_only=name in DATE_DATASETS, nan_as_null=False)
-        rows_out = ref.count()
-        if rows_out > 0:
-            ref.write.mode("overwrite").parquet(f"{out}/refined_{name}")
-            report.append((name, "written", rows_in, rows_out))
-        else:
+        # The refined rows are a projection and filter of the scan: a probe
+        # for one row is cheap, and the written table's count comes from its
+        # file footers, so the rows are computed once, by the write.
+        if ref.isEmpty():
             report.append((name, "skipped_empty", rows_in, 0))
+        else:
+            path = f"{out}/refined_{name}"
+            ref.write.mode("overwrite").parquet(path)
+            report.append((name, "written", rows_in, spark.read.parquet(path).count()))
     return report
 
 
