@@ -135,7 +135,12 @@ def merge_current(spark: SparkSession, table: str, batch: DataFrame, keys, measu
     seen = (batch.select(*keys, parse_interval_time("start_date").alias("start"),
                          "published_at").where(F.col("start").isNotNull())
             .groupBy(*keys, "start").agg(F.collect_set("published_at").alias("seen")))
-    fresh = fresh.join(seen, [*keys, "start"])
+    # NULL-safe, like the grouping above: a row without its area is still one
+    # identity and is kept, not dropped by the join.
+    ident = [*keys, "start"]
+    seen = seen.select(*[F.col(c).alias("_s_" + c) for c in ident], "seen")
+    fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen["_s_" + c]) for c in ident]) \
+        .drop(*["_s_" + c for c in ident])
     cols = [*keys, "start", "end_date", *measures, "published_at", "seen"]
     previous, version = read_current(spark, table)
     merged_input = fresh.select(*cols)
@@ -146,12 +151,32 @@ def merge_current(spark: SparkSession, table: str, batch: DataFrame, keys, measu
         F.max("published_at").alias("published_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
     merged = merged.select(*cols)
-    if previous is not None and merged.exceptAll(previous.select(*cols)).isEmpty():
+    if previous is not None and not _changes(fresh, previous, ident).take(1):
         return False
     merged.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/snapshot={version + 1}")
     return True
 
 
+def _changes(fresh: DataFrame, previous: DataFrame, ident: list[str]) -> DataFrame:
+    """Fresh rows that change the current table: a new identity, a later
+    publication, or a publication instant not seen before.
+
+    Only the identity and publication columns of the previous snapshot are
+    joined (NULL-safe, as grouping treats NULL keys), so the check costs one
+    join of the batch with a narrow projection instead of comparing the whole
+    merged table with the previous one.
+    """
+    prev = previous.select(*[F.col(c).alias("_p_" + c) for c in ident],
+                           F.col("published_at").alias("_p_pub"),
+                           F.col("seen").alias("_p_seen"), F.lit(True).alias("_p_hit"))
+    cond = [fresh[c].eqNullSafe(prev["_p_" + c]) for c in ident]
+    j = fresh.select(*ident, "published_at", "seen").join(prev, cond, "left")
+    pub, old = F.col("published_at"), F.col("_p_pub")
+    later = pub.isNotNull() & (old.isNull() | (pub > old))
+    unseen = F.size(F.array_except("seen", F.coalesce("_p_seen", F.array()))) > 0
+    return j.where(F.col("_p_hit").isNull() | later | unseen)
+
+
 def read_current(spark: SparkSession, table: str):
     """The latest snapshot of a current table and its number, or (None, 0)."""
     try:

@@ -57,6 +57,38 @@ def test_merge_is_idempotent_and_order_free(spark, sf, tmp_path):
     assert v1.groupBy("area_id", "start").count().where(F.col("count") > 1).isEmpty()
 
 
+def test_merge_detects_only_real_changes(spark, odd, tmp_path):
+    import datetime as dt
+    from gridcast.sources.tables import FEEDS, read_table
+    spec = FEEDS["load_actual"]
+    raw = read_table(spark, odd, "load_actual")
+    t = str(tmp_path / "cur")
+    assert quality.merge_current(spark, t, raw, spec.keys, spec.measures)
+    assert not quality.merge_current(spark, t, raw, spec.keys, spec.measures)
+    # Made-up rows: a key without an area and a row without a publication time,
+    # then a later revision of one of them and an older one of the other.
+    late, early = dt.datetime(2030, 1, 1), dt.datetime(2000, 1, 1)
+    names = raw.columns
+
+    def row(area, pub, load):
+        vals = {c: None for c in names}
+        vals.update(area_id=area, start_date="Oct 1, 2024 12:00 AM",
+                    end_date="Oct 1, 2024 12:15 AM", published_at=pub,
+                    total_grid_load_mwh=load)
+        return tuple(vals[c] for c in names)
+
+    first = spark.createDataFrame([row(None, early, 1.0), row(77, None, 2.0)], raw.schema)
+    assert quality.merge_current(spark, t, first, spec.keys, spec.measures)
+    assert not quality.merge_current(spark, t, first, spec.keys, spec.measures)
+    older = spark.createDataFrame([row(77, None, 9.0)], raw.schema)
+    assert not quality.merge_current(spark, t, older, spec.keys, spec.measures)
+    newer = spark.createDataFrame([row(None, late, 3.0)], raw.schema)
+    assert quality.merge_current(spark, t, newer, spec.keys, spec.measures)
+    cur = quality.current_table_view(spark, t, spec.keys, spec.measures)
+    got = cur.where(F.col("area_id").isNull() & (F.col("start") == dt.datetime(2024, 10, 1)))
+    assert [(r.total_grid_load_mwh, r.versions) for r in got.collect()] == [(3.0, 2)]
+
+
 def test_infer_column_types_law(spark, sf):
     rows = quality.infer_column_types(spark, sf).collect()
     for r in rows:
