@@ -66,21 +66,28 @@ def _item_windows(benchmark: DataFrame, documents: DataFrame, item: str, text: s
 
 
 def _matches(documents: DataFrame, windows: DataFrame, window: int) -> DataFrame:
-    """Stretches of document words, ``start`` to ``end``, that occur in a benchmark item."""
+    """Stretches of document words, ``start`` to ``end``, that occur in a benchmark item.
+
+    Candidates that the full comparison rejects have NULL as their stretch and item.
+    """
     edge = F.array_repeat(F.lit(""), window - 1)
     padded = documents.select("key", "mark", F.concat(edge, "words", edge).alias("p"))
     at = padded.select("key", "mark", "p", F.posexplode("p").alias("pos", "doc_word"))
     origin = F.col("pos") - F.col("before") + 1
     near = at.join(F.broadcast(windows), (F.col("doc_word") == F.col("word")) & (
         F.slice("p", origin + F.col("spread"), F.size("core")) == F.col("core"))).select(
-        "key", "mark", "item", "size", "spread", "expected", (origin - window).alias("origin"),
+        "key", "mark", "item", "size", "expected", (origin - window).alias("origin"),
         F.slice("p", origin, F.size("expected")).alias("seen"))
     # All windows here hold the rarest word, so those that match form one stretch.
-    full = F.filter(F.sequence(F.lit(0), F.col("spread")), lambda k: F.slice("seen", k + 1, F.col("size"))
-                    == F.slice("expected", k + 1, F.col("size")))
-    return (near.withColumn("full", full).where(F.size("full") > 0)
-            .select("key", "mark", "item", (F.col("origin") + F.array_min("full")).alias("start"),
-                    (F.col("origin") + F.array_max("full") + F.col("size")).alias("end")))
+    # Lambdas end generated code, so they must stay above the join: as a filter they
+    # would sink into it, and every word would carry a copy of its document along.
+    full = F.filter(F.sequence(F.lit(0), F.size("seen") - F.col("size")), lambda k: F.slice(
+        "seen", k + 1, F.col("size")) == F.slice("expected", k + 1, F.col("size")))
+    stretch = F.struct((F.col("origin") + F.array_min("full")).alias("start"),
+                       (F.col("origin") + F.array_max("full") + F.col("size")).alias("end"))
+    return near.withColumn("full", full).select(
+        "key", "mark", F.when(F.size("full") > 0, stretch).alias("stretch"),
+        F.when(F.size("full") > 0, F.col("item").cast("string")).alias("item"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -106,8 +113,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
         F.array_sort("stretches"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda done, s: F.struct((done["n"] + F.greatest(s["end"] - F.greatest(s["start"], done["end"]), F.lit(0))).alias("n"),
                                  F.greatest(done["end"], s["end"]).alias("end")))["n"]
-    hits = (found.groupBy("key", "mark").agg(F.collect_set(F.struct("start", "end")).alias("stretches"),
-                                             F.collect_set(F.col("item").cast("string")).alias("items"))
+    hits = (found.groupBy("key", "mark").agg(F.collect_set("stretch").alias("stretches"), F.collect_set("item").alias("items"))
             .select(F.col("key").alias("hit_key"), F.col("mark").alias("hit_mark"),
                     covered.cast("long").alias("hit"), F.array_sort("items").alias("hit_items")))
     return (split.select("key", "mark", F.size("words").cast("long").alias("n_words"))
