@@ -9,7 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_bytes(batch: pa.Array, most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slices(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The batches in slices of few rows, so that a task holds little beside its input."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
+def text_bytes(batch: pa.Array, most: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of consecutive texts, and where each text starts and the last one ends.
 
     A piece holds about ``most`` bytes, or a single longer text; NULL counts as empty.

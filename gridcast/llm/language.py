@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import text_bytes
+from gridcast.llm.batches import slices, text_bytes
 from gridcast.sources.tables import read_table
 
 WINDOW = 256
@@ -186,7 +186,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(model.languages, object)
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.predict(*piece) for piece in text_bytes(batch)]
             best, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), [])
             yield pa.StructArray.from_arrays(

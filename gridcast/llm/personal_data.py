@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.batches import slices
 from gridcast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -234,7 +235,7 @@ def find(text: Column, field: SpanField) -> Column:
     @F.arrow_udf(f"base {ddl}, spans {ddl}")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = ("kind", "start", "end")
-        for batch in batches:
+        for batch in slices(batches):
             found = [field.all_spans(x.as_py() or "") for x in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([[dict(zip(names, s)) for s in f[side]] for f in found], spans) for side in (0, 1)],
@@ -246,7 +247,7 @@ def mask(text: Column, field: SpanField) -> Column:
     """The text with every span replaced by its kind in angle brackets; NULL stays NULL."""
     @F.arrow_udf("string")
     def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array((masked_text(x.as_py(), field) for x in batch), pa.string())
     return masked(text)
 

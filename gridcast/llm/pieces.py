@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.batches import slices
 from gridcast.sources.tables import read_table
 
 SPACE = "▁"
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 # Distinct words kept with their ids between batches of a task.
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
 
 
 def _fields(data: bytes):
@@ -264,10 +265,8 @@ def encode(text: Column, model: PieceModel) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache: dict[str, bytes] = {}
-        for batch in batches:
-            encoded = []
-            for at in range(0, len(batch), 500):
-                encoded += model.encode(batch[at:at + 500].to_pylist(), cache)
+        for batch in slices(batches):
+            encoded = model.encode(batch.to_pylist(), cache)
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             yield pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()),
@@ -279,7 +278,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
     """The text of each id array, the same as the library's ``decode``; NULL gives ''."""
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array((model.decode(x.values.to_pylist() if x.is_valid else [])
                             for x in batch), pa.string())
     return texts(ids)

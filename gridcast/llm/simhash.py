@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.batches import slices
 from gridcast.llm.saved import saved
 from gridcast.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     """
     @F.arrow_udf("bigint")
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array((simhash(x.as_py(), shingle) for x in batch), pa.int64())
     return prints(text)
 

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.batches import slices
 from gridcast.llm.pieces import NORMAL, SPACE, PieceModel
 from gridcast.sources.tables import read_table
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 
 def rank_probabilities(model: PieceModel) -> dict[str, float]:
@@ -110,8 +111,8 @@ def token_counts(text: Column, counter: UnigramCounter) -> Column:
     @F.arrow_udf("n_words long, n_tokens long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache: dict[str, int] = {}
-        for batch in batches:
-            found = [x for at in range(0, len(batch), 2000) for x in counter.count_texts(batch[at:at + 2000].to_pylist(), cache)]
+        for batch in slices(batches):
+            found = counter.count_texts(batch.to_pylist(), cache)
             yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
     return counts(text)
 
