@@ -73,7 +73,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], keys: Sequence[str
         return out
     firsts = numbered.groupBy(*keys).agg(F.min("_g").alias("_g0"),
                                          F.count(F.lit(1)).alias("_cnt"))
-    out = numbered.join(firsts, keys).withColumn(name, F.col("_g") - F.col("_g0") + 1)
+    # NULL is a key like any other.
+    named = firsts.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    out = numbered.join(named, same).drop(*[f"_key_{k}" for k in keys]).withColumn(
+        name, F.col("_g") - F.col("_g0") + 1)
     if count_name:
         out = out.withColumnRenamed("_cnt", count_name)
     else:

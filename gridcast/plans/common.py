@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def zones(spark: SparkSession, root: str) -> DataFrame:
 def zone_ids(spark: SparkSession, root: str, codes) -> list[int]:
     """Zone ids of the given zone codes (a lookup in the small zone table)."""
     rows = (read_table(spark, root, "zones").where(F.col("zone_code").isin(*codes))
-            .select("zone_id").limit(MAX_ZONES).collect())
+            .select("zone_id").distinct().collect())
     return [r[0] for r in rows]
 
 
@@ -55,12 +56,12 @@ def area_zones(spark: SparkSession, root: str) -> DataFrame:
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
-    Taken from the session setting ``gridcast.output.root``, else a folder
+    Taken from the session setting ``spark.gridcast.output.root``, else a folder
     under the cluster's checkpoint directory, else under the SQL warehouse
     directory where managed tables live. Jobs never pick a machine-local
     temporary folder themselves.
     """
-    root = spark.conf.get("gridcast.output.root", None)
+    root = spark.conf.get("spark.gridcast.output.root", None)
     if root:
         return root.rstrip("/")
     ckpt = spark.sparkContext.getCheckpointDir()
@@ -69,6 +70,11 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gridcast-output"
 
 
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The lasting folder of ``job`` over the tables in ``root``; a rerun finds it again."""
+    return f"{output_root(spark)}/{job}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under :func:`output_root`."""
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

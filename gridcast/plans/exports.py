@@ -7,6 +7,8 @@ loop over datasets on the driver, never over rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from gridcast.functions.timeparse import parse_export_timestamp, parse_interval_
 from gridcast.operators.impute import (exact_medians, fill_values, fit_bounds, minmax_scale,
                                        most_frequent, null_counts)
 from gridcast.operators.ordering import number_rows
-from gridcast.plans.common import run_folder
+from gridcast.plans.common import job_folder, run_folder
 from gridcast.plans.quality import MISSING_TOKENS
 from gridcast.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Datasets of the stage jobs, with the label pattern of their time columns.
 INTERVAL_DATASETS = ("zone_prices", "load_actual", "load_forecast", "generation_actual",
                      "generation_forecast", "border_flows", "scheduled_exchanges",
@@ -84,7 +88,7 @@ def refine_export(spark: SparkSession, root: str) -> DataFrame:
 def refine_all_exports(spark: SparkSession, root: str) -> DataFrame:
     """Refine every dataset on its own and write ``refined_<name>``; report a status
     per dataset. An unreadable dataset stops the job."""
-    out = run_folder(spark, "refine_all")
+    out = job_folder(spark, root, "refine_all")
     return spark.createDataFrame(_refine_all(spark, root, out),
                                  "dataset string, status string, rows_in bigint, rows_out bigint")
 
@@ -122,10 +126,12 @@ def transformed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Numeric measures (not ids, not times, not ``keep``) take their exact median
     in empty cells and are then min-max scaled over the whole table, a
-    constant column becoming NULL; text columns that hold only plain numbers
+    constant column becoming NULL; NaN counts as an empty cell; text columns that hold only plain numbers
     count as numeric; other text columns take their most frequent value
     (smallest on ties) in empty cells.
     """
+    df = df.select(*[nan_to_null(f.name).alias(f.name) if f.dataType.typeName() in ("double", "float")
+                     else F.col(f.name) for f in df.schema.fields])
     fields = df.schema.fields
     skip = set(keep) | {f.name for f in fields if f.name.endswith("_id")}
     skip |= {f.name for f in fields if f.dataType.typeName() in ("timestamp", "timestamp_ntz",
@@ -133,7 +139,7 @@ def transformed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text = [f.name for f in fields if f.dataType.typeName() == "string" and f.name not in skip]
     numeric_text = infer_numeric(df, text)
     if numeric_text:
-        df = df.select(*[F.col(c).cast("double").alias(c) if c in numeric_text else F.col(c)
+        df = df.select(*[F.col(c).try_cast("double").alias(c) if c in numeric_text else F.col(c)
                          for c in df.columns])
         text = [c for c in text if c not in numeric_text]
     numeric = [f.name for f in df.schema.fields
@@ -170,7 +176,7 @@ def transform_cost_export(spark: SparkSession, root: str) -> DataFrame:
 def transform_all_exports(spark: SparkSession, root: str) -> DataFrame:
     """Transform every refined dataset, writing ``transformed_refined_<name>``;
     a dataset that fails is reported and the others continue."""
-    out = run_folder(spark, "transform_all")
+    out = job_folder(spark, root, "transform_all")
     _refine_all(spark, root, out)
     report = []
     for name in ALL_DATASETS:
@@ -181,6 +187,7 @@ def transform_all_exports(spark: SparkSession, root: str) -> DataFrame:
             rows = spark.read.parquet(f"{out}/transformed_refined_{name}").count()
             report.append((name, "written", rows))
         except Exception:
+            logger.exception("Transforming %s failed", name)
             report.append((name, "failed", 0))
     return spark.createDataFrame(report, "dataset string, status string, rows bigint")
 

@@ -17,8 +17,10 @@ the recall of any non-flat class in either direction.
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -32,7 +34,9 @@ from gridcast.operators.neighbours import smote
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.resample import resample_means
 from gridcast.operators.series import BlockedSeries
-from gridcast.plans.common import MODEL_ZONE_CODES, output_root, prices, zone_ids
+from gridcast.plans.common import MODEL_ZONE_CODES, job_folder, output_root, prices, zone_ids
+
+logger = logging.getLogger(__name__)
 
 FEATURES = ("rolling_mean_24", "price_change_1", "lag_1")
 LABEL = "price_movement"
@@ -126,9 +130,13 @@ def scale_table(df: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly features min-max scaled over the whole table (constant feature 0)."""
+    """Hourly features min-max scaled over the whole table (constant feature 0).
+
+    The bounds are saved, to scale new rows alike."""
     t = model_training_table(spark, root)
-    return scale_table(t, fit_bounds(t, FEATURES))
+    bounds = fit_bounds(t, FEATURES)
+    save_bounds(spark, job_folder(spark, root, "feature_bounds"), bounds)
+    return scale_table(t, bounds)
 
 
 def _hash_order(seed: int, key: str) -> Column:
@@ -260,8 +268,13 @@ def save_models(spark: SparkSession, path: str, primary: PipelineModel,
     """Persist both models and the feature bounds (bounds last, as completion mark)."""
     primary.write().overwrite().save(f"{path}/primary")
     secondary.write().overwrite().save(f"{path}/secondary")
+    save_bounds(spark, f"{path}/bounds", bounds)
+
+
+def save_bounds(spark: SparkSession, path: str, bounds: Bounds) -> None:
+    """Write each feature's minimum and maximum."""
     spark.createDataFrame(bounds.to_rows(), "feature string, low double, high double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/bounds")
+        .coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load_models(spark: SparkSession, path: str):
@@ -320,16 +333,19 @@ def _test_predictions(job: TrainedJob) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """The default training job: five metrics of the combined prediction on the
     test rows. Saves both models with the feature bounds, and prepares and
-    splits the daily and weekly tables as well (they are not trained on)."""
+    writes the daily and weekly tables as well (they are not trained on). A table
+    with a class of a single row cannot be split; it is written whole and logged."""
     job = _train(spark, root, leak_free=False)
     for grain in ("daily", "weekly"):
         t = daily_weekly_training_tables(spark, root).where(F.col("grain") == grain)
         t = t.select(F.col("period").alias("start"), "rolling_mean", LABEL)
         counts = {r[0]: r[1] for r in t.groupBy(LABEL).count().collect()}
+        scaled = minmax_scale(t, fit_bounds(t, ["rolling_mean"]), constant=0.0)
+        scaled.write.mode("overwrite").parquet(f"{job.path}/prepared_{grain}")
         if counts and min(counts.values()) >= 2:
-            bounds = fit_bounds(t, ["rolling_mean"])
-            stratified_split_rows(minmax_scale(t, bounds, constant=0.0)).write.mode(
-                "overwrite").parquet(f"{job.path}/split_{grain}")
+            stratified_split_rows(scaled).write.mode("overwrite").parquet(f"{job.path}/split_{grain}")
+        else:
+            logger.warning("The %s table has a class of one row or none and cannot be split: %s", grain, counts)
     return evaluation_metrics(_test_predictions(job), LABEL, "prediction")
 
 
@@ -368,10 +384,12 @@ def score_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     (the training job runs first when nothing is saved yet)."""
     path = _model_dir(spark, root, "default")
     try:
-        primary, secondary, bounds = load_models(spark, path)
-    except Exception:
+        spark.read.parquet(f"{path}/bounds")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         _train(spark, root, leak_free=False)
-        primary, secondary, bounds = load_models(spark, path)
+    primary, secondary, bounds = load_models(spark, path)
     rows = scale_table(model_training_table(spark, root), bounds)
     a = predict(primary, rows, "prediction_a")
     b = predict(secondary, a, "prediction_b")

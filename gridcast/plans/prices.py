@@ -9,7 +9,7 @@ from gridcast.functions.timeparse import month_start
 from gridcast.operators.features import PRICE_FEATURES, price_features, rolling_volatility
 from gridcast.operators.resample import resample_means
 from gridcast.operators.stats import pairwise_corr
-from gridcast.plans.common import (MAX_ZONES, REFERENCE_ZONE_CODE, prices, zone_ids,
+from gridcast.plans.common import (REFERENCE_ZONE_CODE, job_folder, prices, zone_ids,
                                    zones)
 from gridcast.plans.sqlparts import FEATURE_NAMES, PRICES, price_features_sql, resample_sql
 from gridcast.sources.tables import read_table
@@ -48,8 +48,12 @@ def zone_price_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resample(spark: SparkSession, root: str, grain: str, label: str) -> DataFrame:
+    """Means per zone and ``grain``, written with the time column first and read back."""
     f = zone_price_features(spark, root)
-    return resample_means(f, ["zone_id"], "start", FEATURE_COLUMNS, grain, label)
+    means = resample_means(f, ["zone_id"], "start", FEATURE_COLUMNS, grain, label)
+    path = f"{job_folder(spark, root, 'price_features')}/{grain}"
+    means.select(label, *[c for c in means.columns if c != label]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(means.columns)
 
 
 def resample_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +107,7 @@ def zone_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     with rows; each pair uses the starts where both prices are present."""
     p = prices(spark, root)
     codes = [r[0] for r in read_table(spark, root, "zones").select("zone_code")
-             .orderBy("zone_code").limit(MAX_ZONES).collect()]
+             .distinct().orderBy("zone_code").collect()]
     wide = (p.join(zones(spark, root), "zone_id")
             .groupBy("start").pivot("zone_code", codes).agg(F.first("price_eur_mwh")))
     cols = [f"_z{i}" for i in range(len(codes))]

@@ -12,7 +12,7 @@ from gridcast.functions.numbers import is_plain_number
 from gridcast.functions.timeparse import parse_interval_time
 from gridcast.operators.ordering import exact_percentiles
 from gridcast.operators.revisions import count_repeats, current_rows
-from gridcast.plans.common import run_folder
+from gridcast.plans.common import job_folder, run_folder
 from gridcast.sources.tables import FEEDS, read_table
 
 # Interval feeds whose time columns the parse audit covers.
@@ -54,11 +54,12 @@ def split_valid(df: DataFrame, validated_path: str, quarantine_path: str) -> Dat
 
 def validate_and_quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
     """Validate the generation feed: good rows go to a validated table, bad rows
-    to a quarantine table with the first reason they failed. Returns the
-    quarantined rows."""
+    to a quarantine table with the first reason they failed, and the number of
+    rows per reason to a table of counts. Returns the quarantined rows."""
     out = run_folder(spark, "validate_generation")
-    split_valid(read_table(spark, root, "generation_actual"), f"{out}/validated",
-                f"{out}/quarantine")
+    report = split_valid(read_table(spark, root, "generation_actual"), f"{out}/validated",
+                         f"{out}/quarantine")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/quarantine").select(
         "area_id", "start_date", "published_at", "reason")
 
@@ -201,7 +202,7 @@ def current_table_view(spark: SparkSession, table: str, keys, measures) -> DataF
 def merge_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the actual-load feed into a persistent current table and return it."""
     spec = FEEDS["load_actual"]
-    table = run_folder(spark, "current_load_actual")
+    table = job_folder(spark, root, "current_load_actual")
     merge_current(spark, table, read_table(spark, root, "load_actual"), spec.keys, spec.measures)
     return current_table_view(spark, table, spec.keys, spec.measures)
 

@@ -14,19 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.timeparse import hour_start, parse_interval_time
-from gridcast.plans.common import run_folder
+from gridcast.plans.common import job_folder
 from gridcast.plans.quality import current_table_view, merge_current, read_current
 from gridcast.sources.tables import FEEDS, SCHEMAS, table_path
 
 
 def feed_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None):
-    """The table ``name`` (files named ``<name>.parquet`` in ``root``) read as a
-    stream of new files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", table_path("", name).lstrip("/"))
+    """The table ``name``, one file or a folder of part files, read as a stream of new files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    # As a pattern the path may name either; a plain path would have to be a folder.
+    return reader.parquet(table_path(root, name).removesuffix(".parquet") + "[.]parquet")
 
 
 def run_upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys, measures) -> None:
@@ -43,7 +42,7 @@ def run_upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys, meas
 def stream_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the actual-load feed into the current table; return the final table."""
     spec = FEEDS["load_actual"]
-    out = run_folder(spark, "stream_current_load")
+    out = job_folder(spark, root, "stream_current_load")
     run_upsert_stream(feed_stream(spark, root, "load_actual"), f"{out}/current",
                       f"{out}/_checkpoint", spec.keys, spec.measures)
     return current_table_view(spark, f"{out}/current", spec.keys, spec.measures)
@@ -59,7 +58,7 @@ def late_filtered(stream: DataFrame, hours: int = 48) -> DataFrame:
 def stream_hourly_load_with_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Hourly load per area from the streamed actuals: rows more than 48 hours late
     are dropped, the latest accepted revision of each quarter hour is kept."""
-    out = run_folder(spark, "stream_hourly_load")
+    out = job_folder(spark, root, "stream_hourly_load")
     accepted = late_filtered(feed_stream(spark, root, "load_actual"))
     run_upsert_stream(accepted, f"{out}/current", f"{out}/_checkpoint", ["area_id"],
                       ["total_grid_load_mwh"])

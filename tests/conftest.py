@@ -17,7 +17,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.adaptive.enabled", "true")
-         .config("gridcast.output.root", os.path.join(scratch, "out"))
+         .config("spark.gridcast.output.root", os.path.join(scratch, "out"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

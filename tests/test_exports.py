@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from gridcast.plans import exports
+from gridcast.plans.common import job_folder
 from tests.oracle import duck
 
 
@@ -55,3 +56,22 @@ def test_transform_all_exports_rows_equal_refined(spark, sf):
     for name, r in rep.items():
         if r.status == "written":
             assert r.rows == ref[name].rows_out
+
+
+def test_every_transformed_table_is_scaled_without_nan(spark, sf):
+    report = exports.transform_all_exports(spark, sf).collect()
+    folder = job_folder(spark, sf, "transform_all")
+    checked = 0
+    for name in [r.dataset for r in report if r.status == "written"]:
+        table = spark.read.parquet(f"{folder}/transformed_refined_{name}")
+        measures = [f.name for f in table.schema.fields if f.dataType.typeName() == "double"]
+        for c in measures:
+            low, high, nan = table.agg(F.min(c), F.max(c), F.count_if(F.isnan(c))).first()
+            assert nan == 0 and (low, high) in ((0.0, 1.0), (None, None)), (name, c)
+            checked += high is not None
+    assert checked > 20
+
+
+def test_numeric_text_with_empty_cells(spark):
+    df = spark.createDataFrame([("1",), ("3",), ("",), ("N/A",), (None,), ("5",)], "amount string")
+    assert sorted(r.amount for r in exports.transformed(df).collect()) == [0.0, 0.5, 0.5, 0.5, 0.5, 1.0]

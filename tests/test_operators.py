@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.operators.features import percent_change, price_features
 from gridcast.operators.impute import exact_medians, fit_bounds, minmax_scale, most_frequent
 from gridcast.operators.joins import join_feeds
+from gridcast.operators.ordering import number_rows
 from gridcast.operators.resample import resample_means
 from gridcast.operators.revisions import count_repeats, current_rows
 from gridcast.operators.stats import fit_band, linear_fit, pairwise_corr
@@ -129,3 +130,9 @@ def test_latest_revision_and_repeats(spark):
     assert cur == {0: None, 15: 3.0}
     copies = sorted(r.copies for r in count_repeats(df).collect())
     assert copies == [1, 1, 1, 2]
+
+
+def test_number_rows_keeps_rows_with_a_null_key(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, v int")
+    rows = number_rows(df, [F.col("v")], keys=["k"], name="i").collect()
+    assert sorted((r.k or "", r.v, r.i) for r in rows) == [("", 1, 1), ("", 2, 2), ("a", 5, 1)]
