@@ -210,7 +210,10 @@ def train(texts: DataFrame, text: str = "text", sample: int = 3000, chars: int =
     what reaches the driver. Finding spans afterwards reads whole texts.
     """
     rows = texts.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]"))
-    drawn = rows.select(F.xxhash64("t").alias("h"), F.substring("t", 1, chars).alias("t")).orderBy("h", "t").limit(sample)
+    # The hashes alone settle the draw, so that tasks send no texts that are not drawn.
+    hashed = rows.select(F.xxhash64("t").alias("h"), F.substring("t", 1, chars).alias("t"))
+    last = hashed.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    drawn = hashed.where(F.col("h") <= F.lit(last).cast("long")).dropDuplicates(["h"]).orderBy("h")
     islands = []
     for (t,) in drawn.select("t").collect():
         base = pattern_spans(t)
