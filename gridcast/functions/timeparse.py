@@ -27,6 +27,8 @@ _YEAR = "([0-9]{4})"
 INTERVAL_PATTERN = rf"^{_MONTH} {_DAY}, {_YEAR} (0?[1-9]|1[0-2]):([0-5][0-9]) (AM|PM)$"
 # Month and year labels: "MMM d, yyyy".
 DATE_PATTERN = rf"^{_MONTH} {_DAY}, {_YEAR}$"
+# ISO text: "yyyy-MM-dd", with or without a time.
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
 
 
 def _col(c) -> Column:
@@ -96,6 +98,30 @@ def parse_export_date(c) -> Column:
     return F.to_date(parse_export_timestamp(c))
 
 
+def parse_mixed_time(c, strict: bool = False) -> Column:
+    """A time written as an interval label, a date label or ISO text.
+
+    Each cell may use another format. Anything else is NULL, or with ``strict``
+    an error that shows the text.
+    """
+    text = _col(c)
+    iso = F.when(text.rlike(ISO_PATTERN), text.try_cast("timestamp_ntz"))
+    parsed = F.coalesce(parse_interval_time(c), parse_export_timestamp(c), iso)
+    if strict:
+        shown = F.concat(F.lit("unreadable time: "), F.coalesce(text, F.lit("(missing)")))
+        return F.coalesce(parsed, F.raise_error(shown).cast("timestamp_ntz"))
+    return parsed
+
+
+def interval_label(c) -> Column:
+    """A zone-less timestamp as interval label, ``MMM d, yyyy h:mm a``."""
+    c = _col(c)
+    month = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(c))
+    return F.format_string("%s %d, %04d %d:%02d %s", month, F.dayofmonth(c), F.year(c),
+                           (F.hour(c) + 11) % 12 + 1, F.minute(c),
+                           F.when(F.hour(c) < 12, "AM").otherwise("PM"))
+
+
 # Calendar buckets of zone-less timestamps. Spark's ``date_trunc`` returns a
 # session-zone timestamp, which would shift labels near clock changes in a
 # zone with daylight saving time; these helpers stay on the zone-less clock.

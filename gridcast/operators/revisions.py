@@ -13,7 +13,7 @@ copies costs one buffer, not one sort run.
 
 from __future__ import annotations
 
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,17 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
                  published: str = "published_at", parse=parse_interval_time,
                  with_end: bool = False, with_published: bool = False,
                  with_versions: bool = False, keep_label: bool = False,
-                 by_label: bool = True) -> DataFrame:
+                 by_label: bool = True,
+                 keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Latest revision per identity, with ``start`` parsed and NaN as NULL.
 
     Rows whose start does not parse are dropped. The result has the key
     columns, ``start``, the measures and carried columns of the latest
     publication, and optionally the parsed ``end_date``, the kept
     ``published_at``, and ``versions`` (distinct publications seen).
+
+    ``keep`` filters the dated rows before revisions are compared and shuffled,
+    for example to what was published before some moment.
     """
     keys = list(keys)
     measures = list(measures)
@@ -42,6 +46,8 @@ def current_rows(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
     dated = df.select(*keys, start_text, parse(start_text).alias("start"),
                       *([parse("end_date").alias("end_date")] if with_end else []),
                       *measures, *carried, published).where(F.col("start").isNotNull())
+    if keep:
+        dated = keep(dated)
     pub = F.col(published)
     aggs = []
     if with_end:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import row_sum
+from gridcast.functions.timeparse import hour_start, parse_interval_time
 from gridcast.operators.impute import approx_medians, exact_medians, fill_values
 from gridcast.operators.joins import bounded_broadcast, join_feeds
 from gridcast.operators.stats import pairwise_corr
 from gridcast.plans.common import area_zones, feed, prices
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import FEEDS, read_table
 
 ON = ["area_id", "start"]
 
@@ -44,16 +45,23 @@ CORRELATION_FEATURES = ("price_eur_mwh", "total_grid_load_mwh", "residual_load_m
                         "solar_mwh", "total_mwh", "export_mwh", "import_mwh")
 
 
-def area_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+# Feeds joined to the actual load, in order, with the suffix that a column gets
+# when an earlier feed has taken its name.
+JOINED_FEEDS = (("load_forecast", "_forecast_consumption"), ("generation_actual", "_generation"),
+                ("generation_forecast", "_forecast_generation"), ("border_flows", "_cross_border"),
+                ("scheduled_exchanges", "_scheduled_exchanges"))
+
+
+def area_feed(spark: SparkSession, root: str, name: str, **kwargs) -> DataFrame:
     """Current rows of an area feed: one row per (area_id, start) and key,
     partitioned so that the joins on (area_id, start) need no further shuffle."""
-    return feed(spark, root, name, by_label=False)
+    return feed(spark, root, name, by_label=False, **kwargs)
 
 
-def net_exchange(spark: SparkSession, root: str, name: str) -> DataFrame:
+def net_exchange(spark: SparkSession, root: str, name: str, **kwargs) -> DataFrame:
     """Per (area_id, start): present export and import summed over counterparts
     (NULL when none is present) and the number of counterpart rows."""
-    rows = area_feed(spark, root, name)
+    rows = area_feed(spark, root, name, **kwargs)
     return rows.groupBy(*ON).agg(F.sum("export_mwh").alias("export_mwh"),
                                  F.sum("import_mwh").alias("import_mwh"),
                                  F.count(F.lit(1)).alias("counterparts"))
@@ -79,20 +87,43 @@ def join_area_feeds(spark: SparkSession, root: str) -> DataFrame:
 
     Flows and exchanges are first summed over counterpart zones. A column name
     already taken by an earlier feed gets that feed's suffix. Only starts
-    present in every feed survive, so quarter hours off the hour drop out.
+    present in every feed survive, so quarter hours off the hour drop out; they
+    leave each feed before its revisions are compared and shuffled.
     """
-    load = area_feed(spark, root, "load_actual")
-    fc = area_feed(spark, root, "load_forecast")
-    gen = area_feed(spark, root, "generation_actual").drop("zone_id")
-    gfc = area_feed(spark, root, "generation_forecast")
-    flows = net_exchange(spark, root, "border_flows").drop("counterparts")
-    sched = net_exchange(spark, root, "scheduled_exchanges").drop("counterparts")
-    joined = join_feeds(load, [(fc, "_forecast_consumption"), (gen, "_generation"),
-                               (gfc, "_forecast_generation"), (flows, "_cross_border"),
-                               (sched, "_scheduled_exchanges")], ON)
+    raw_prices = read_table(spark, root, "zone_prices")
+    priced = bounded_broadcast(
+        raw_prices.select(parse_interval_time("start_date").alias("start")).distinct(), bound=raw_prices)
+
+    def at_prices(rows: DataFrame) -> DataFrame:
+        return rows.join(priced, "start", "left_semi")
+
+    def part(name: str) -> DataFrame:
+        if name in ("border_flows", "scheduled_exchanges"):
+            return net_exchange(spark, root, name, keep=at_prices).drop("counterparts")
+        return area_feed(spark, root, name, keep=at_prices).drop("zone_id")
+
+    joined = join_feeds(part("load_actual"), [(part(n), suffix) for n, suffix in JOINED_FEEDS], ON)
     return area_prices(spark, root, joined).select(*JOINED_COLUMNS)
 
 
+def hourly_area_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-feed hourly table per grid area with the energy of all quarter hours.
+
+    Every energy column is the sum of its present values in the hour, so totals
+    equal those of the feeds. ``load_quarters`` counts the load rows behind an
+    hour: below 4 the hour is incomplete rather than low.
+    """
+    def part(name: str) -> DataFrame:
+        sums = [F.sum(m).alias(m) for m in FEEDS[name].measures]
+        quarters = [F.count(F.lit(1)).alias("load_quarters")] if name == "load_actual" else []
+        return feed(spark, root, name).groupBy("area_id", hour_start("start").alias("hour")).agg(
+            *sums, *quarters).withColumnRenamed("hour", "start")
+
+    joined = join_feeds(part("load_actual"), [(part(n), suffix) for n, suffix in JOINED_FEEDS], ON)
+    return area_prices(spark, root, joined).select(*JOINED_COLUMNS, "load_quarters").withColumnRenamed(
+        "start", "hour")
+
+
 def generation_imbalance(spark: SparkSession, root: str) -> DataFrame:
     """Forecast generation total (sum of the suffixed forecast columns, missing as
     0) and actual total minus it, before any filling."""
@@ -212,7 +243,7 @@ def finalize_grains(spark: SparkSession, root: str, out: str | None = None) -> D
 
 # Reference SQL (DuckDB) stating what the area-table queries return.
 
-def _joined_sql() -> str:
+def _joined_sql(hourly: bool = False) -> str:
     from gridcast.plans.sqlparts import PRICES, current
     la = current("load_actual", ["area_id"],
                  ["total_grid_load_mwh", "residual_load_mwh", "pumped_storage_mwh"])
@@ -225,10 +256,18 @@ def _joined_sql() -> str:
     bf = current("border_flows", ["area_id", "counterpart_zone_id"], ["export_mwh", "import_mwh"])
     se = current("scheduled_exchanges", ["area_id", "counterpart_zone_id"],
                  ["export_mwh", "import_mwh"])
+    start, quarters = "start", ""
+    if hourly:
+        start, quarters = "date_trunc('hour', start) AS start", ", la.quarters AS load_quarters"
+        la, lf, ga, gf = (
+            f"(SELECT area_id, {start}, count(*) AS quarters, "
+            f"{', '.join(f'sum({m}) AS {m}' for m in FEEDS[name].measures)} FROM {rows} x GROUP BY 1, 2)"
+            for name, rows in (("load_actual", la), ("load_forecast", lf), ("generation_actual", ga),
+                               ("generation_forecast", gf)))
     return f"""(WITH la AS {la}, lf AS {lf}, ga AS {ga}, gf AS {gf},
-  bf AS (SELECT area_id, start, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
+  bf AS (SELECT area_id, {start}, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
          FROM {bf} x GROUP BY 1, 2),
-  se AS (SELECT area_id, start, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
+  se AS (SELECT area_id, {start}, sum(export_mwh) AS export_mwh, sum(import_mwh) AS import_mwh
          FROM {se} x GROUP BY 1, 2),
   pr AS (SELECT g.area_id, p.start, p.price_eur_mwh FROM grid_areas g
          JOIN {PRICES} p ON p.zone_id = g.zone_id)
@@ -239,13 +278,14 @@ SELECT pr.area_id, pr.start, pr.price_eur_mwh, la.total_grid_load_mwh, la.residu
   gf.wind_onshore_mwh AS wind_onshore_mwh_forecast_generation,
   gf.wind_offshore_mwh AS wind_offshore_mwh_forecast_generation,
   gf.solar_mwh AS solar_mwh_forecast_generation, bf.export_mwh, bf.import_mwh,
-  se.export_mwh AS export_mwh_scheduled_exchanges, se.import_mwh AS import_mwh_scheduled_exchanges
+  se.export_mwh AS export_mwh_scheduled_exchanges, se.import_mwh AS import_mwh_scheduled_exchanges{quarters}
 FROM pr JOIN la USING (area_id, start) JOIN lf USING (area_id, start)
   JOIN ga USING (area_id, start) JOIN gf USING (area_id, start)
   JOIN bf USING (area_id, start) JOIN se USING (area_id, start))"""
 
 
 JOIN_AREA_FEEDS_SQL = f"SELECT * FROM {_joined_sql()} j"
+HOURLY_AREA_ENERGY_SQL = f"SELECT * RENAME (start AS hour) FROM {_joined_sql(hourly=True)} j"
 
 GENERATION_IMBALANCE_SQL = f"""
 SELECT area_id, start,
