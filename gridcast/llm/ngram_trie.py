@@ -1,22 +1,19 @@
-"""Scoring texts by an n-gram model in a compact Elias-Fano trie.
-
-Word counts over all training texts are exact and stay on the cluster. The trie holds
-the words and the pairs and triples of them that make up at least ``share`` of all
-tokens, so it has at most ``1 / share`` entries a level however large the corpus is.
-Each level keeps monotone pointers to its children as an Elias-Fano sequence, the
-children as small numbers relative to their shorter context, and their smoothed
-probabilities in 256 steps. Tasks map the levels into memory from one unlinked file.
+"""Scoring texts by an n-gram model in compact Elias-Fano tries.
+
+Every word, pair and triple of the training texts counts, however rare. The model is
+split by a hash of each triple's first two words, so its parts grow in number with the
+corpus and not in size. Blocks of texts send each part their distinct triples once, with
+their counts; the part builds its trie from them and answers with the counts in all texts.
 """
 
 from __future__ import annotations
 
-import io
-import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +25,8 @@ from gridcast.sources.tables import read_table
 PRIME = 0x9E3779B97F4A7C15
 END = np.int64(1)
 DISCOUNT = 0.75
-# Tokens whose n-grams a task counts together, and n-grams that one pass may look for.
-BLOCK_TOKENS, MAX_SOUGHT = 8_000_000, 4_000_000
-WORD_BITS = 20
+# Tokens that a task handles together, in a block of texts and on average in a part of the model.
+BLOCK_TOKENS = 2_000_000
 
 
 @lru_cache(1)
@@ -84,12 +80,6 @@ class EliasFano:
         return (word * 64 + place - index) << self.low_bits | self.low[index].astype(np.int64)
 
 
-def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the 256 levels that the bytes stand for."""
-    levels = np.quantile(values, np.linspace(0, 1, 256)) if len(values) else np.zeros(256)
-    return np.clip(np.searchsorted((levels[1:] + levels[:-1]) / 2, values), 0, 255).astype(np.uint8), levels.astype("f4")
-
-
 def _successor(children: np.ndarray, low: np.ndarray, high: np.ndarray, sought: np.ndarray) -> np.ndarray:
     """Place of each sought child in its own sorted range, or -1."""
     end = high
@@ -102,220 +92,271 @@ def _successor(children: np.ndarray, low: np.ndarray, high: np.ndarray, sought:
 
 
 class NgramTrie:
-    """Three levels: words, their successors, and the successors of pairs.
+    """Counts of triples below their first two words, from equal-length arrays of occurrences.
 
-    ``words`` are sorted hashes with their ``counts`` and log10 ``chances``. N-gram
-    keys hold word numbers, plus one, of 20 bits each.
+    ``pairs`` and ``thirds`` are numbers, the latter below ``size``.
     """
 
-    def __init__(self, words, counts, chances, keys, times):
-        self.words, self.counts, self.chances = words, counts.astype(np.float64), chances.astype("f4")
-        order = np.argsort(keys)
-        keys, times = keys[order], times[order].astype(np.float64)
-        part = lambda k, place: (k >> place * WORD_BITS & (1 << WORD_BITS) - 1) - 1
-        pair, triple = keys < 1 << 2 * WORD_BITS, keys >= 1 << 2 * WORD_BITS
-        first, second = part(keys[pair], 1), part(keys[pair], 0)
-        self.pairs, self.pair_children = self._pointers(first, len(words)), second.astype(np.uint32)
-        chance, weight = self._smooth(times[pair], first, self.counts, 10.0 ** self.chances[second])
-        self.pair_chance, self.pair_levels = _quantised(np.log10(chance))
-        self.word_weight, self.word_levels = _quantised(np.log10(weight))
-        context = np.searchsorted(keys[pair], keys[triple] >> WORD_BITS)
-        shorter = np.searchsorted(keys[pair], keys[triple] & (1 << 2 * WORD_BITS) - 1)
-        self.triples = self._pointers(context, len(first))
-        # A word is known by its place among the successors of the shorter context.
-        self.triple_children = (shorter - self.pairs[part(keys[triple], 1)]).astype(np.uint32)
-        chance, weight = self._smooth(times[triple], context, times[pair], chance[shorter])
-        self.triple_chance, self.triple_levels = _quantised(np.log10(chance))
-        self.pair_weight, self.weight_levels = _quantised(np.log10(weight))
-
-    @staticmethod
-    def _pointers(parents: np.ndarray, size: int) -> EliasFano:
-        return EliasFano(np.append(0, np.cumsum(np.bincount(parents, minlength=size))).astype(np.int64))
-
-    @staticmethod
-    def _smooth(times, context, totals, shorter) -> tuple[np.ndarray, np.ndarray]:
-        """Discounted shares mixed with the shorter context's, and the weight left to the latter."""
-        seen = (times - DISCOUNT) / totals[context]
-        weight = np.clip(1 - np.bincount(context, seen, len(totals)), 1e-6, 1)
-        return seen + weight[context] * shorter, weight
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Word numbers; -1 for words outside the trie."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def score(self, word: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after up to two others of its text.
-
-        For words outside the trie it lacks the word's own probability.
-        """
-        out = np.where(word >= 0, self.chances[word], 0.0) if len(self.words) else np.zeros(len(word))
-        at = np.flatnonzero((text[1:] == text[:-1]) & (word[:-1] >= 0)) + 1
-        if not len(at) or not len(self.pair_children):
-            return out
-        before, now = word[at - 1], word[at]
-        low, high = self.pairs[before], self.pairs[before + 1]
-        pair = _successor(self.pair_children, low, high, now)
-        out[at] = np.where(pair >= 0, self.pair_levels[self.pair_chance[pair]], out[at] + self.word_levels[self.word_weight[before]])
-        # The pair before each token, where that is in the trie, is its longer context.
-        pairs = np.full(len(word), -1)
-        pairs[at] = pair
-        own = pairs.copy()
-        relative = np.full(len(word), -1)
-        relative[at] = np.where(pair >= 0, pair - low, -1)
-        at = np.flatnonzero((text[1:] == text[:-1]) & (own[:-1] >= 0)) + 1
-        context = own[at - 1]
-        triple = np.where(relative[at] >= 0, _successor(
-            self.triple_children, self.triples[context], self.triples[context + 1], relative[at]), -1)
-        longer = self.triple_levels[self.triple_chance[triple]] if len(self.triple_chance) else 0
-        out[at] = np.where(triple >= 0, longer, out[at] + self.weight_levels[self.pair_weight[context]])
-        return out
+    def __init__(self, pairs: np.ndarray, thirds: np.ndarray, times: np.ndarray, size: int):
+        self.pairs, context = np.unique(pairs, return_inverse=True)
+        keys, place = np.unique(context * size + thirds, return_inverse=True)
+        self.children, self.times = keys % size, _sums(place, times, len(keys))
+        self.totals = _sums(keys // size, self.times, len(self.pairs))
+        self.pointers = EliasFano(np.append(0, np.cumsum(np.bincount(keys // size, minlength=len(self.pairs)))))
+
+    def find(self, pairs: np.ndarray, children: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and distinct successors of the pairs, and counts of the triples; each pair has ``children`` of these."""
+        if not len(self.pairs):
+            return np.zeros_like(pairs), np.zeros_like(pairs), np.zeros_like(thirds)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        known = self.pairs[at] == pairs
+        low = self.pointers[at]
+        high = np.where(known, self.pointers[at + 1], low)
+        place = _successor(self.children, np.repeat(low, children), np.repeat(high, children), thirds)
+        return np.where(known, self.totals[at], 0), high - low, np.where(place >= 0, self.times[place], 0)
+
+
+def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Whole sums of the values at each place."""
+    return np.bincount(place, values, size).astype(np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, compressed."""
+    kind = np.dtype(np.int64) if values.min(initial=0) < 0 else np.min_scalar_type(int(values.max(initial=0)))
+    data = values.astype(kind).tobytes()
+    return kind.char.encode() + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
 
-    def packed(self) -> tuple[bytes, list]:
-        """All arrays as one run of bytes, and where each lies in it."""
-        buffer, places = io.BytesIO(), []
-        for owner, holder in ((None, self), *((n, v) for n, v in vars(self).items() if isinstance(v, EliasFano))):
-            for name, value in vars(holder).items():
-                if isinstance(value, np.ndarray):
-                    buffer.write(b"\0" * (-buffer.tell() % 8))
-                    places.append((owner, name, value.dtype.str, len(value), buffer.tell()))
-                    buffer.write(value.tobytes())
-                elif isinstance(value, int):
-                    places.append((owner, name, None, value, 0))
-        return buffer.getvalue() + b"\0" * 8, places
-
-    @classmethod
-    def mapped(cls, data: bytes, places: list) -> NgramTrie:
-        """The trie over a memory-mapped file that has no name and goes with the task."""
-        trie = cls.__new__(cls)
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            levels = np.memmap(file, np.uint8, "r")
-        for owner, name, kind, size, at in places:
-            if owner and not hasattr(trie, owner):
-                setattr(trie, owner, EliasFano.__new__(EliasFano))
-            value = size if kind is None else levels[at:at + size * np.dtype(kind).itemsize].view(kind)
-            setattr(getattr(trie, owner) if owner else trie, name, value)
-        return trie
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], trie: NgramTrie) -> Iterator[np.ndarray]:
-    """Keys of the pairs and triples of known words, for about ``BLOCK_TOKENS`` tokens at a time."""
-    parts, size = [], 0
-    for batch in batches:
-        for piece in text_bytes(batch.column(0), 1_000_000):
-            hashes, text = tokens(*piece)
-            word = trie.numbers(hashes) + 1
-            pair = (text[1:] == text[:-1]) & (word[1:] > 0) & (word[:-1] > 0)
-            two = word[:-1] << WORD_BITS | word[1:]
-            triple = pair[1:] & pair[:-1]
-            parts += [two[pair], (word[:-2] << 2 * WORD_BITS | two[1:])[triple]]
-            size += len(hashes)
-            if size >= BLOCK_TOKENS:
-                yield np.concatenate(parts), size
-                parts, size = [], 0
-    if size:
-        yield np.concatenate(parts), size
-
-
-def _frequent_ngrams(texts: DataFrame, trie: NgramTrie, share: float, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Exact counts of the pairs and triples of known words that occur ``least`` times or more.
-
-    Such an n-gram has its share in one block at least. Blocks therefore report only
-    what reaches ``share`` in them; a second pass counts what may suffice in all.
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[1:9], "little")
+    return np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), data[:1].decode()).astype(np.int64)
+
+
+def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows in one array, and how many each row has."""
+    arrays = [_unpacked(x) for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *arrays]), np.array([len(x) for x in arrays], np.int64)
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Packed runs of the given sizes."""
+    return [_packed(x) for x in np.split(values, np.cumsum(sizes)[:-1])]
+
+
+class Block:
+    """Consecutive texts as numbers of their distinct words, and their distinct pairs and triples.
+
+    Pairs and triples start at each word of a text; the last triple of a text has no third word.
+    ``pair_order`` and ``triple_order`` sort them by the part of the model that has them.
     """
-    packed = trie.packed()
-
-    def local(batches):
-        known = NgramTrie.mapped(*packed)
-        for keys, size in _blocks(batches, known):
-            found, times = np.unique(keys, return_counts=True)
-            hidden = int(np.ceil(share * size)) - 1
-            enough = times > hidden
-            yield pa.record_batch([np.append(0, found[enough]), np.append(0, times[enough]),
-                                   np.full(enough.sum() + 1, hidden)], ["key", "n", "hidden"])
-
-    seen = saved(texts.mapInArrow(local, "key long, n long, hidden long").groupBy("key").agg(
-        F.sum("n").alias("n"), F.sum("hidden").alias("hidden")))
-    hidden = seen.where("key = 0").select("hidden").first()
-    sought = seen.where((F.col("key") > 0) & (F.col("n") + (hidden[0] if hidden else 0) - F.col("hidden") >= least)).select("key")
-    parts, found = max(1, -(-sought.count() // MAX_SOUGHT)), []
-    for part in range(parts):
-        chosen = np.sort(sought.where(F.pmod(F.hash("key"), F.lit(parts)) == part).toArrow().column(0).to_numpy())
-
-        def exact(batches, chosen=chosen):
-            known = NgramTrie.mapped(*packed)
-            for keys, _ in _blocks(batches, known) if len(chosen) else ():
-                at = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
-                times = np.bincount(at[chosen[at] == keys], minlength=len(chosen))
-                hit = np.flatnonzero(times)
-                yield pa.record_batch([chosen[hit], times[hit]], ["key", "n"])
-
-        found.append(texts.mapInArrow(exact, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
-    table = pa.concat_tables(found)
-    return table.column("key").to_numpy(), table.column("n").to_numpy()
-
-
-def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", share: float = 1e-6) -> DataFrame:
-    """``key, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
-    Tokens are words between ASCII white space, A-Z in lower case, and one end. Scores are
-    log10 probabilities of the whole text: ``base_score`` under smoothed word counts,
-    ``score`` under the trie's interpolated n-grams, where a word outside the trie has its
-    exact count. NULL and empty texts are an end alone; repeated rows each keep theirs.
+    def __init__(self, row: dict, parts: int):
+        self.words, self.tokens, self.sizes, self.train = (_unpacked(row[x]) for x in ("words", "tokens", "sizes", "train"))
+        self.counts = _sums(self.tokens, np.repeat(self.train, self.sizes), len(self.words))
+        mixed = self.words.view(np.uint64)
+        self.word_part = (mixed >> np.uint64(20)) % np.uint64(parts)
+        self.word_order = np.argsort(self.word_part, kind="stable")
+        self.inner = np.ones(len(self.tokens), bool)
+        self.inner[np.cumsum(self.sizes) - 1] = False
+
+    def find_triples(self, parts: int) -> None:
+        size, at = len(self.words), np.flatnonzero(self.inner)
+        third = np.where(self.inner[at + 1], np.append(self.tokens, 0)[at + 2], size) if len(at) else at
+        pairs, self.pair = np.unique(self.tokens[at] * size + self.tokens[at + 1], return_inverse=True)
+        triples, self.triple = np.unique(self.pair * (size + 1) + third, return_inverse=True)
+        self.first, self.second = pairs // size, pairs % size
+        self.above, self.third = triples // (size + 1), triples % (size + 1)
+        self.times = _sums(self.triple, np.repeat(self.train, self.sizes)[at], len(triples))
+        words = self.words.view(np.uint64)
+        mixed = (words[self.first] * np.uint64(PRIME) ^ words[self.second]) * np.uint64(PRIME)
+        self.part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        self.pair_order = np.argsort(self.part, kind="stable")
+        self.triple_order = np.argsort(self.part[self.above], kind="stable")
+
+    def chances(self, count, followers, pair_count, pair_followers, times, word_chance) -> np.ndarray:
+        """Interpolated probability of each token after up to two others of its text."""
+        def mixed(times, total, followers, shorter):
+            return np.where(total > 0, (np.maximum(times - DISCOUNT, 0) + DISCOUNT * followers * shorter) / np.maximum(total, 1), shorter)
+
+        out = word_chance[self.tokens]
+        at = np.flatnonzero(self.inner)
+        out[at + 1] = mixed(pair_count, count[self.first], followers[self.first], word_chance[self.second])[self.pair]
+        long = self.inner[at + 1] if len(at) else np.zeros(0, bool)
+        at, triple = at[long], self.triple[long]
+        above = self.above[triple]
+        out[at + 2] = mixed(times[triple], pair_count[above], pair_followers[above], out[at + 2])
+        return out
+
+
+def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """``key, text, train, scored`` as rows of about ``block_tokens`` tokens each."""
+    def pack(batches):
+        held, size, number = [], 0, TaskContext.get().partitionId() << 32
+
+        def block():
+            words, index = np.unique(np.concatenate([h[2] for h in held]), return_inverse=True)
+            keys = pa.concat_arrays([h[0] for h in held])
+            train, scored = np.concatenate([h[1] for h in held], 1)
+            return pa.record_batch(
+                [pa.array([number]), pa.array([len(index)]), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+                 *[pa.array([_packed(x)], pa.binary()) for x in (words, index, np.concatenate([h[3] for h in held]), train, scored)]],
+                ["block", "n", "keys", "words", "tokens", "sizes", "train", "scored"])
+
+        for batch in batches:
+            flags, done = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3)]).astype(np.int64), 0
+            for piece in text_bytes(batch.column(1), 1_000_000):
+                (hashes, text), n = tokens(*piece), len(piece[1]) - 1
+                # Taken, not sliced: a slice would keep the whole batch in memory.
+                held.append((batch.column(0).take(pa.array(np.arange(done, done + n))), flags[:, done:done + n], hashes,
+                             np.bincount(text, minlength=n)))
+                done, size = done + n, size + len(hashes)
+                if size >= block_tokens:
+                    yield block()
+                    held, size, number = [], 0, number + 1
+        if held:
+            yield block()
+
+    kind = texts.schema["key"].dataType.simpleString()
+    return texts.select("key", "text", "train", "scored").mapInArrow(
+        pack, f"block long, n long, keys array<{kind}>, words binary, tokens binary, sizes binary, train binary, scored binary")
+
+
+def _triple_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """Each part's answers to each block: ``pairs, followers, triples`` in the block's order.
+
+    Rows without a block hold words and how many distinct words follow them in the part.
+    """
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row, parts)
+                block.find_triples(parts)
+                words, rows = np.append(block.words, 0), []
+                pairs = np.split(block.pair_order, np.cumsum(np.bincount(block.part, minlength=parts))[:-1])
+                triples = np.split(block.triple_order, np.cumsum(np.bincount(block.part[block.above], minlength=parts))[:-1])
+                children = np.bincount(block.above, minlength=len(block.first))
+                for part, (pair, triple) in enumerate(zip(pairs, triples)):
+                    if len(pair):
+                        used, number = np.unique(np.concatenate([block.first[pair], block.second[pair], block.third[triple]]), return_inverse=True)
+                        first, second, third = np.split(number, [len(pair), 2 * len(pair)])
+                        rows.append((part, row["block"], *map(_packed, (words[used], first, second, children[pair], third, block.times[triple]))))
+                if rows:
+                    yield pa.record_batch([pa.array(x) for x in zip(*rows)], names)
+
+    def answer(table):
+        (words, sizes), (first, pairs), (second, _), (children, _), (third, triples), (times, _) = (_joined(table.column(x)) for x in names[2:])
+        words, number = np.unique(words, return_inverse=True)
+        start = np.cumsum(sizes) - sizes
+        first, second = (number[x + np.repeat(start, pairs)] for x in (first, second))
+        third, pair = number[third + np.repeat(start, triples)], first * len(words) + second
+        seen = times > 0
+        trie = NgramTrie(np.repeat(pair, children)[seen], third[seen], times[seen], len(words))
+        before, followers = np.unique(trie.pairs // len(words), return_counts=True)
+        found = [_split(x, n) for x, n in zip(trie.find(pair, children, third), (pairs, pairs, triples))]
+        return pa.table([pa.array([*table.column("block").to_pylist(), None], pa.int64()), pa.array([table.column("part")[0].as_py()] * (len(pairs) + 1)),
+                         *[pa.array([*x, _packed(y)], pa.binary()) for x, y in zip(found, (words[before], followers, followers[:0]))]],
+                        ["block", "part", "pairs", "followers", "triples"])
+
+    names = ["part", "block", "words", "first", "second", "children", "third", "times"]
+    asked = blocks.mapInArrow(ask, "part long, block long, " + ", ".join(f"{x} binary" for x in names[2:]))
+    return asked.groupBy("part").applyInArrow(answer, "block long, part long, pairs binary, followers binary, triples binary")
+
+
+def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int) -> DataFrame:
+    """Each part's answers to each block: ``counts, followers`` of its words, in the block's order.
+
+    Rows without a block hold how many tokens, distinct words, and words seen once and twice the part has.
     """
-    texts = training.select(F.col(text).alias("text"))
+    names = ["part", "block", "words", "counts", "followers"]
+    schema = "part long, block long, words binary, counts binary, followers binary"
 
-    def count(batches):
+    def sent(block, words, counts, followers, part):
+        order, sizes = np.argsort(part, kind="stable"), np.bincount(part.astype(np.int64), minlength=parts)
+        columns = [_split(x[order], sizes) for x in (words, counts, followers)]
+        rows = [(k, block, *x) for k, x in enumerate(zip(*columns)) if sizes[k]]
+        return pa.record_batch([pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.binary()) for i in range(5)], names)
+
+    def ask(batches):
         for batch in batches:
-            for piece in text_bytes(batch.column(0), 4_000_000):
-                yield pa.record_batch(list(np.unique(tokens(*piece)[0], return_counts=True)), ["token", "n"])
+            for row in batch.to_pylist():
+                block = Block(row, parts)
+                yield sent(row["block"], block.words, block.counts, np.zeros_like(block.counts), block.word_part)
 
-    counts = saved(texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
-                                              F.count_if(F.col("n") == 2)).first()
+    def follow(batches):
+        for batch in batches:
+            for words, followers in zip(*(map(_unpacked, batch.column(i).to_pylist()) for i in (0, 1))):
+                yield sent(None, words, np.zeros_like(words), followers, (words.view(np.uint64) >> np.uint64(20)) % np.uint64(parts))
+
+    def answer(table):
+        (words, sizes), (counts, _), (followers, _) = (_joined(table.column(x)) for x in names[2:])
+        words, number = np.unique(words, return_inverse=True)
+        counts, followers = (_sums(number, x, len(words)) for x in (counts, followers))
+        totals = np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum()])
+        out = pa.table([table.column("block"), table.column("part"), *[pa.array(_split(x[number], sizes), pa.binary()) for x in (counts, followers)]],
+                       ["block", "part", "counts", "followers"]).filter(table.column("block").is_valid())
+        return pa.concat_tables([out, pa.table([pa.array([None], pa.int64()), table.column("part")[:1], pa.array([_packed(totals)], pa.binary()),
+                                                pa.array([None], pa.binary())], out.column_names)])
+
+    asked = blocks.mapInArrow(ask, schema).unionByName(
+        triples.where("block is null").select("pairs", "followers").mapInArrow(follow, schema))
+    return asked.groupBy("part").applyInArrow(answer, "block long, part long, counts binary, followers binary")
+
+
+def _scores(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """Scores of the texts ``scored`` under a model of the texts to ``train`` on."""
+    blocks = saved(_blocks(texts, block_tokens))
+    parts = max(1, -(-(blocks.agg(F.sum("n")).first()[0] or 0) // block_tokens))
+    triples = saved(_triple_counts(blocks, parts))
+    words = saved(_word_counts(blocks, triples, parts))
+    total, distinct, once, twice = sum((_unpacked(r.counts) for r in words.where("block is null").select("counts").toLocalIterator()), np.zeros(4, np.int64)).tolist()
     discount = once / (once + 2 * twice) if once and twice else 0.5
     rest = (discount * distinct / total if total else 1.0) / (distinct + 1)
-    chance = lambda n: F.log10(F.greatest(n - discount, F.lit(0.0)) / max(total, 1) + rest)
-    least = max(2.0, share * total)
-    table = counts.where(F.col("n") >= least).select("token", "n", chance(F.col("n")).alias("chance")).orderBy("token").toArrow()
-    words = [table.column(i).to_numpy() for i in range(3)]
-    trie = NgramTrie(*words, np.zeros(0, np.int64), np.zeros(0, np.int64))
-    packed = NgramTrie(*words, *_frequent_ngrams(texts, trie, share, least)).packed()
-
-    def score(batches):
-        model = NgramTrie.mapped(*packed)
-        for batch in batches:
-            done = 0
-            for piece in text_bytes(batch.column(2), 1_000_000):
-                hashes, text = tokens(*piece)
-                word, n = model.numbers(hashes), len(piece[1]) - 1
-                known = word >= 0
-                base = np.log10(model.counts[word[known]] + 0.1) if known.any() else np.zeros(0)
-                sums = [np.bincount(text, minlength=n), np.bincount(text[known], minlength=n),
-                        np.bincount(text[known], base, n).astype(float), np.bincount(text, model.score(word, text), n).astype(float)]
-                # Words outside the trie follow as rows of their own, to meet their counts.
-                owner, pad = np.append(np.arange(n), text[~known]) + done, np.zeros((~known).sum(), np.int64)
-                done += n
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)),
-                     np.append(np.zeros(n, np.int64), hashes[~known]), np.append(np.zeros(n, np.int64), pad + 1),
-                     *[np.append(s, pad) for s in sums]],
-                    ["row", "key", "token", "rare", "n_tokens", "n_known", "base", "model"])
-
-    kind = documents.schema[key].dataType.simpleString()
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        score, f"row long, key {kind}, token long, rare long, n_tokens long, n_known long, base double, model double")
-    n = F.coalesce("n", F.lit(0))
-    return (rows.join(counts, "token", "left").groupBy("row", "key").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(n > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("rare") * F.log10(n + 0.1)).alias("base"),
-        F.sum(F.col("model") + F.col("rare") * chance(n)).alias("score"))
-        .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (distinct + 1)))).alias("base_score"), "score"))
+
+    def score(left, right):
+        out = []
+        right = right.sort_by("part")
+        of_words = right.filter(right.column("counts").is_valid())
+        of_triples = right.filter(right.column("triples").is_valid())
+        for row in left.to_pylist():
+            block = Block(row, parts)
+            block.find_triples(parts)
+
+            def back(table, name, order):
+                values = np.zeros(len(order), np.int64)
+                values[order] = _joined(table.column(name))[0]
+                return values
+
+            count, followers = (back(of_words, x, block.word_order) for x in ("counts", "followers"))
+            chance = block.chances(
+                count, followers, *(back(of_triples, x, block.pair_order) for x in ("pairs", "followers")),
+                back(of_triples, "triples", block.triple_order), np.maximum(count - discount, 0) / max(total, 1) + rest)
+            text, n = np.repeat(np.arange(len(block.sizes)), block.sizes), len(block.sizes)
+            base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+            out.append(pa.table(
+                [left.column("keys").combine_chunks().flatten(), block.sizes, _sums(text, count[block.tokens] > 0, n), np.full(n, total),
+                 np.bincount(text, base[block.tokens], n), np.bincount(text, np.log10(chance), n)],
+                ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).filter(pa.array(_unpacked(row["scored"]) > 0)))
+        return pa.concat_tables(out)
+
+    answers = triples.where("block is not null").unionByName(words.where("block is not null"), allowMissingColumns=True)
+    kind = texts.schema["key"].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``key, n_tokens, n_known, train_tokens, base_score, score`` for every document.
+
+    Tokens are words between ASCII white space, A-Z in lower case, and one end. Scores are
+    log10 probabilities of the whole text: ``base_score`` under smoothed word counts,
+    ``score`` under interpolated n-grams of up to three tokens. NULL and empty texts are an
+    end alone; repeated rows each keep theirs.
+    """
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(False).alias("train"), F.lit(True).alias("scored"))
+    return _scores(rows.unionByName(training.select(
+        F.lit(None).cast(documents.schema[key].dataType).alias("key"), F.col(text).alias("text"), F.lit(True).alias("train"),
+        F.lit(False).alias("scored"))), block_tokens).withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -323,6 +364,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 
     ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     """
-    documents = read_table(spark, root, "documents")
-    scores = score_texts(documents, documents.where(~held_out(F.col("doc_id"), 10)))
-    return scores.select("doc_id", held_out(F.col("doc_id"), 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    documents = read_table(spark, root, "documents").select(
+        F.col("doc_id").alias("key"), "text", (~held_out(F.col("doc_id"), 10)).alias("train"), F.lit(True).alias("scored"))
+    return _scores(documents, BLOCK_TOKENS).select(
+        F.col("key").alias("doc_id"), held_out(F.col("key"), 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

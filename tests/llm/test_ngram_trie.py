@@ -34,7 +34,7 @@ def test_tokens_are_equal_only_for_equal_words():
     assert len(hashes) == len(words) and len({*zip(hashes.tolist(), words)}) == len({*hashes.tolist()}) == len({*words})
 
 
-def plain_scores(texts, training, share):
+def plain_scores(texts, training):
     """Interpolated probabilities straight from counts in dictionaries."""
     counts = [Counter(), Counter(), Counter()]
     for text in training:
@@ -44,20 +44,17 @@ def plain_scores(texts, training, share):
     total, distinct = sum(counts[0].values()), len(counts[0])
     once, twice = (sum(c == k for c in counts[0].values()) for k in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    least = max(2, share * total)
-    known = {w for w, c in counts[0].items() if c >= least}
-    kept = [{g: c for g, c in counts[n].items() if c >= least and all((w,) in known for w in g)} for n in range(3)]
 
     def chance(gram):
         if len(gram) == 1:
             return max(counts[0][gram] - discount, 0) / total + discount * distinct / total / (distinct + 1)
         context = gram[:-1]
-        if context not in kept[len(context) - 1]:
+        if context not in counts[len(context) - 1]:
             return chance(gram[1:])
-        followers = [c for g, c in kept[len(gram) - 1].items() if g[:-1] == context]
+        followers = [c for g, c in counts[len(gram) - 1].items() if g[:-1] == context]
         n = counts[len(context) - 1][context]
         weight = max(1 - sum(c - DISCOUNT for c in followers) / n, 1e-6)
-        return max(kept[len(gram) - 1].get(gram, 0) - DISCOUNT, 0) / n + weight * chance(gram[1:])
+        return max(counts[len(gram) - 1].get(gram, 0) - DISCOUNT, 0) / n + weight * chance(gram[1:])
 
     out = []
     for text in texts:
@@ -68,19 +65,18 @@ def plain_scores(texts, training, share):
     return out
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.01])
-def test_scores_match_plain_interpolation(spark, share):
+@pytest.mark.parametrize("block_tokens", [2_000_000, 150])
+def test_scores_match_plain_interpolation_of_all_ngrams(spark, block_tokens):
     draw = random.Random(4)
     words = ["the", "The", "a", "cat", "sat", "on", "mat", "é", "x1", "rare"]
     text = lambda: " ".join(draw.choices(words, range(10, 0, -1), k=draw.randint(0, 30)))
     training = [text() for _ in range(150)] + [None, "once only"]
     texts = [text() for _ in range(30)] + [None, "", "unseen words here", "the cat unseen sat on the mat"] + ["the cat"] * 2
     frame = lambda rows: spark.createDataFrame([(i, t, "s", 1) for i, t in enumerate(rows)], SCHEMA)
-    got = [tuple(r)[1:] for r in score_texts(frame(texts), frame(training), share=share).orderBy("doc_id").collect()]
-    for mine, plain in zip(got, plain_scores(texts, training, share), strict=True):
+    got = [tuple(r)[1:] for r in score_texts(frame(texts), frame(training), block_tokens=block_tokens).orderBy("doc_id").collect()]
+    for mine, plain in zip(got, plain_scores(texts, training), strict=True):
         assert mine[:3] == plain[:3] and mine[3] == pytest.approx(plain[3])
-        # Stored probabilities have 256 steps.
-        assert mine[4] == pytest.approx(plain[4], rel=0.02, abs=0.05)
+        assert mine[4] == pytest.approx(plain[4])
 
 
 def test_empty_tables(spark):
