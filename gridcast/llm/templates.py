@@ -5,7 +5,8 @@ vector: how often it stands in each page of the host. Tokens with the same vecto
 an equivalence class; a class is valid if its tokens keep one order in every page.
 Valid classes nest along their paths into the host's template, and the text between
 template elements fills its slots. Slots of menus, adverts and the like are known by
-their elements; of the others, those with a real share of the host's text are content.
+their elements; of the others, those with a real share of the host's text are content,
+and so is all that stands with them and the page's title in one container.
 """
 
 from __future__ import annotations
@@ -54,11 +55,11 @@ def _element(above: int, tag: str, attributes: str) -> tuple[int, bool]:
     return role - 2**64 if role >= 2**63 else role, tag in ASIDE or bool(words & ASIDE_WORDS) and tag not in CONTENT | {"html", "body"}
 
 
-def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, str]], list[int]]:
+def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, bool, str]], list[int]]:
     """Text blocks of a page and the roles of its elements, both in page order.
 
-    A block has the roles around it, whether it lies in an article, and its text, with
-    character references decoded and white space made single. Text of elements that
+    A block has the roles around it, whether it lies in an article, whether it is a main
+    heading, and its text, with character references decoded and white space made single. Text of elements that
     stand aside is left out.
     """
     found, roles, text = [], [], []
@@ -68,7 +69,7 @@ def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, str]], list[int
     def flush() -> None:
         words = " ".join("".join(text).split())
         if words:
-            found.append((tuple(e[1] for e in stack[1:] if e[0] not in INLINE), stack[-1][3], words))
+            found.append((tuple(e[1] for e in stack[1:] if e[0] not in INLINE), stack[-1][3], any(e[0] == "h1" for e in stack), words))
         text.clear()
 
     def close(depth: int) -> None:
@@ -110,38 +111,52 @@ def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, str]], list[int
 
 
 def _profile(html: str) -> list[dict]:
-    """Each distinct element of a page: how often and when first it occurs, and its text's size."""
+    """Each distinct element of a page: how often and when first it occurs, its text's size, the element above, and if it has a title."""
     found, roles = blocks(html)
-    profile = {r: {"role": r, "times": 0, "first": i, "chars": 0} for i, r in reversed(list(enumerate(roles)))}
+    profile = {r: {"role": r, "times": 0, "first": i, "chars": 0, "above": 0, "title": False} for i, r in reversed(list(enumerate(roles)))}
     for r in roles:
         profile[r]["times"] += 1
-    for around, _, text in found:
-        for r in around:
+    for around, _, title, text in found:
+        for above, r in zip((0, *around), around):
             profile[r]["chars"] += len(text)
+            profile[r]["above"] = above
+            profile[r]["title"] |= title
     return sorted(profile.values(), key=lambda x: x["first"])
 
 
-def main_text(html: str, template: set[int], slots: set[int]) -> str:
-    """Text of the content slots, blocks joined by an empty line.
+def container(elements: list[dict]) -> int:
+    """The lowest element around all the given ones, each with its ``role`` and the one ``above``; 0 is the page."""
+    below: dict[int, list[int]] = {}
+    for e in elements:
+        below.setdefault(e["above"], []).append(e["role"])
+    at = 0
+    while len(below.get(at, ())) == 1 and below[at][0] in below:
+        at = below[at][0]
+    return at
+
+
+def main_text(html: str, template: set[int], slots: set[int], holder: int | None = None) -> str:
+    """Text of the content slots and of their container ``holder``, blocks joined by an empty line.
 
     Text in an article always counts. A page that fills no content slot gives all
     text that does not stand aside.
     """
     found, _ = blocks(html)
-    kept = [text for around, article, text in found
-            if article or next((r for r in reversed(around) if r in template), None) in slots]
-    return "\n\n".join(kept or [text for _, _, text in found])
+    kept = [text for around, article, _, text in found
+            if article or holder in (0, *around) or next((r for r in reversed(around) if r in template), None) in slots]
+    return "\n\n".join(kept or [text for *_, text in found])
 
 
 def deduce_templates(pages: DataFrame, support: int = 3, share: float = 0.1) -> DataFrame:
-    """``host, template, slots``: element roles of each host's template, and of its content slots.
+    """``host, template, slots, holder``: element roles of each host's template, its content slots and their container.
 
     ``pages`` has ``host, html``. A class needs ``support`` pages, or all pages of a
     smaller host; a content slot needs ``share`` of the host's text.
     """
-    @F.arrow_udf("array<struct<role: long, times: int, first: int, chars: int>>")
+    @F.arrow_udf("array<struct<role: long, times: int, first: int, chars: int, above: long, title: boolean>>")
     def profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("role", pa.int64()), ("times", pa.int32()), ("first", pa.int32()), ("chars", pa.int32())]))
+        kind = pa.list_(pa.struct([("role", pa.int64()), ("times", pa.int32()), ("first", pa.int32()), ("chars", pa.int32()),
+                                   ("above", pa.int64()), ("title", pa.bool_())]))
         for batch in batches:
             yield pa.array((_profile(x.as_py() or "") for x in batch), kind)
 
@@ -149,16 +164,27 @@ def deduce_templates(pages: DataFrame, support: int = 3, share: float = 0.1) ->
     each = seen.select("host", "page", F.inline("elements"))
     hosts = seen.groupBy("host").agg(F.count("*").alias("pages"))
     vectors = each.groupBy("host", "role").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"), F.sum("chars").alias("chars"))
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"), F.sum("chars").alias("chars"),
+        F.max(F.when(F.col("chars") > 0, F.struct("above", "role"))).alias("place"), F.max("title").alias("title"))
     frequent = vectors.join(hosts, "host").where(F.col("support") >= F.least(F.lit(support), "pages"))
     # The order of a class's tokens in a page, in one number; one order in all pages makes it valid.
     orders = (each.join(frequent.select("host", "role", "vector"), ["host", "role"]).groupBy("host", "vector", "page")
               .agg(F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("first", "role"))), lambda x: x["role"])).alias("order")))
     valid = orders.groupBy("host", "vector").agg((F.min("order") == F.max("order")).alias("valid")).where("valid")
     text = frequent.groupBy("host").agg(F.max("chars").alias("all_chars"))
-    return (frequent.join(valid, ["host", "vector"]).join(text, "host").groupBy("host").agg(
-        F.collect_set("role").alias("template"),
-        F.collect_set(F.when(F.col("chars") >= share * F.col("all_chars"), F.col("role"))).alias("slots")))
+
+    @F.arrow_udf("long")
+    def holders(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array((container(x) for x in batch.to_pylist()), pa.int64())
+
+    # Titles are short but belong to the main text, and so does what stands between the two.
+    large = F.col("chars") >= share * F.col("all_chars")
+    return (frequent.join(valid.withColumn("valid", F.lit(True)), ["host", "vector"], "left").join(text, "host").groupBy("host").agg(
+        F.collect_set(F.when(F.col("valid"), F.col("role"))).alias("template"),
+        F.collect_set(F.when(F.col("valid") & large, F.col("role"))).alias("slots"),
+        F.collect_set(F.when(large | F.col("title"), F.col("place"))).alias("places"))
+        .select("host", "template", "slots", F.when(F.size("places") > 0, holders("places")).alias("holder")))
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -167,18 +193,20 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     NULL pages are empty. Pages without a host share one template.
     """
     known = saved(deduce_templates(pages.select(host(F.col(url)).alias("host"), F.col(html).alias("html"))))
-    known = known.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("slots").alias("_slots"))
+    known = known.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("slots").alias("_slots"),
+                         F.col("holder").alias("_holder"))
     if (known.agg(F.sum(F.size("_template"))).first()[0] or 0) <= MAX_BROADCAST_ELEMENTS:
         known = F.broadcast(known)
 
     @F.arrow_udf("string")
-    def texts(html: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, templates, slots in html:
-            yield pa.array((main_text(p.as_py() or "", set(t.as_py() or ()), set(s.as_py() or ()))
-                            for p, t, s in zip(pages, templates, slots)), pa.string())
+    def texts(html: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pages, templates, slots, holders in html:
+            yield pa.array((main_text(p.as_py() or "", set(t.as_py() or ()), set(s.as_py() or ()), h.as_py())
+                            for p, t, s, h in zip(pages, templates, slots, holders)), pa.string())
 
     return (pages.join(known, host(F.col(url)) == F.col("_host"), "left")
-            .withColumn("text", texts(F.col(html), F.col("_template"), F.col("_slots"))).drop("_host", "_template", "_slots"))
+            .withColumn("text", texts(F.col(html), F.col("_template"), F.col("_slots"), F.col("_holder")))
+            .drop("_host", "_template", "_slots", "_holder"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

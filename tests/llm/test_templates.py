@@ -35,6 +35,14 @@ def test_site_without_articles_and_odd_pages(spark):
     assert extract(pages.limit(0)).collect() == []
 
 
+def test_short_parts_beside_long_paragraphs_stay(spark):
+    page = ("<body><div class=menu>Home</div><div class=page><div class=top><h1>Title %d</h1></div><p class=lead>Lead</p><div class=text><h2>Part</h2><p>%s</p>"
+            "<ul><li>one<li>two</ul><blockquote>Said</blockquote><table><tr><td>cell</table></div></div><div class=legal>Rights</div></body>")
+    rows = [(f"http://plain.test/{i}", page % (i, "long text " * 100)) for i in range(5)]
+    got = {r.url[-1]: r.text.split("\n\n") for r in extract(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {str(i): [f"Title {i}", "Lead", "Part", ("long text " * 100).strip(), "one", "two", "Said", "cell"] for i in range(5)}
+
+
 def test_broken_markup_takes_linear_time():
     for page in ("<a " * 100_000, "<p><b>" * 3_000 + "x", "<div>" * 3_000, "&amp" * 100_000, '<a x="' * 30_000):
         main_text(page, set(), set())
