@@ -47,12 +47,33 @@ MAX_BROADCAST_ELEMENTS = 500_000
 
 
 @lru_cache(100_000)
-def _element(above: int, tag: str, attributes: str) -> tuple[int, bool]:
-    """Role of an element under the role ``above``, and whether it stands aside from the main text."""
+def _element(above: int, tag: str, attributes: str) -> tuple[int, bool, bool]:
+    """Role of an element under the role ``above``, and whether its tag and its labels put it aside from the main text."""
     labels = " ".join(sorted("".join(m).lower() for m in LABEL.findall(attributes)))
     words = frozenset(re.findall(r"[a-z]+", labels))
     role = xxhash.xxh64_intdigest(f"{above}/{tag} {re.sub('[0-9]+', '0', labels)}".encode())
-    return role - 2**64 if role >= 2**63 else role, tag in ASIDE or bool(words & ASIDE_WORDS) and tag not in CONTENT | {"html", "body"}
+    return role - 2**64 if role >= 2**63 else role, tag in ASIDE, bool(words & ASIDE_WORDS) and tag not in CONTENT | {"html", "body"}
+
+
+def _labelled_aside(marks: list[list[int]], articles: set[int]) -> list[bool]:
+    """Whether text directly in each mark stands aside by the labels around it.
+
+    A mark is a labelled element or an article, as the mark around it (an earlier one)
+    and the size of its text; the first one is the page. Labels also name wrappers of
+    the whole page: those around its longest article or, without one, around most of
+    its text put nothing aside.
+    """
+    for above, size in reversed(marks[1:]):
+        marks[above][1] += size
+    longest = max(articles, key=lambda i: marks[i][1], default=0)
+    wrappers = {0} if longest and marks[longest][1] else {i for i, (_, size) in enumerate(marks) if 2 * size > marks[0][1]}
+    while longest:
+        wrappers.add(longest)
+        longest = marks[longest][0]
+    aside = [False] * len(marks)
+    for i in range(1, len(marks)):
+        aside[i] = aside[marks[i][0]] or i not in wrappers and i not in articles
+    return aside
 
 
 def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, bool, str]], list[int]]:
@@ -62,14 +83,17 @@ def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, bool, str]], li
     heading, and its text, with character references decoded and white space made single. Text of elements that
     stand aside is left out.
     """
-    found, roles, text = [], [], []
-    # Open elements: tag, role, aside, inside an article.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    found, within, roles, text = [], [], [], []
+    marks, articles = [[0, 0]], set()
+    # Open elements: tag, role, aside, inside an article, mark.
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
 
     def flush() -> None:
         words = " ".join("".join(text).split())
         if words:
             found.append((tuple(e[1] for e in stack[1:] if e[0] not in INLINE), stack[-1][3], any(e[0] == "h1" for e in stack), words))
+            within.append(stack[-1][4])
+            marks[stack[-1][4]][1] += len(words)
         text.clear()
 
     def close(depth: int) -> None:
@@ -99,15 +123,22 @@ def blocks(html: str) -> tuple[list[tuple[tuple[int, ...], bool, bool, str]], li
             flush()
         elif tag in ("br", "img", "wbr"):
             text.append(" ")
-        role, aside = _element(stack[-1][1], tag, m[4])
+        role, aside, labelled = _element(stack[-1][1], tag, m[4])
         if tag not in INLINE:
             roles.append(role)
         if tag not in VOID and not m[4].endswith("/"):
-            stack.append((tag, role, aside or stack[-1][2], tag in CONTENT or stack[-1][3]))
+            mark = stack[-1][4]
+            if tag in CONTENT or labelled and tag not in INLINE:
+                marks.append([mark, 0])
+                mark = len(marks) - 1
+                if tag in CONTENT:
+                    articles.add(mark)
+            stack.append((tag, role, aside or labelled and tag in INLINE or stack[-1][2], tag in CONTENT or stack[-1][3], mark))
     if not stack[-1][2]:
         text.append(unescape(html[at:]))
     flush()
-    return found, roles
+    aside = _labelled_aside(marks, articles)
+    return [block for block, mark in zip(found, within) if not aside[mark]], roles
 
 
 def _profile(html: str) -> list[dict]:

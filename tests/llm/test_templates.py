@@ -43,6 +43,17 @@ def test_short_parts_beside_long_paragraphs_stay(spark):
     assert got == {str(i): [f"Title {i}", "Lead", "Part", ("long text " * 100).strip(), "one", "two", "Said", "cell"] for i in range(5)}
 
 
+def test_wrappers_of_the_whole_page_do_not_stand_aside():
+    body = "<h1>Title</h1><p>" + "long text " * 50 + "</p><div class=sidebar>Other</div>"
+    text = "Title\n\n" + ("long text " * 50).strip()
+    comments = "<div class=comments>" + "<article>I liked it</article>" * 30 + "</div>"
+    for around in ("content-sidebar-wrap", "site has-sidebar", "no-sidebar"):
+        for inner in ("article", "main", "div"):
+            page = f'<div class="{around}"><{inner}>{body}</{inner}></div><div class=ad>Buy</div>'
+            assert main_text(page, set(), set()) == text
+        assert main_text(f'<div class="{around}"><article>{body}</article>{comments}</div>', set(), set()) == text
+
+
 def test_broken_markup_takes_linear_time():
-    for page in ("<a " * 100_000, "<p><b>" * 3_000 + "x", "<div>" * 3_000, "&amp" * 100_000, '<a x="' * 30_000):
+    for page in ("<a " * 100_000, "<p><b>" * 3_000 + "x", "<div>" * 3_000, "<div class=ad>x" * 3_000, "&amp" * 100_000, '<a x="' * 30_000):
         main_text(page, set(), set())
