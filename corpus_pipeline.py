@@ -19,9 +19,11 @@ from gridcast.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
-    found = language.predict(F.col("text"), language.train(docs))
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    """Documents whose language can be told, which fills a missing ``lang``; those without text or letters go."""
+    found = F.array(language.predict(F.col("text"), language.train(docs))["lang_pred"])
+    # As a filter and a column, the prediction would run twice for each text.
+    told = docs.select("*", F.explode(F.array_remove(found, language.UNDETERMINED)).alias("_told"))
+    return told.withColumn("lang", F.coalesce("lang", "_told")).drop("_told")
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
