@@ -145,24 +145,26 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           texts_per_language: int = 400, chars_per_text: int = 1200) -> LanguageModel:
-    """Fit a model on at most ``texts_per_language`` labelled texts of each language.
+    """Fit a model on at most ``texts_per_language`` distinct labelled texts of each language.
 
     The sample is drawn by a hash of the text, so it is the same in every run; of
     a longer text it takes ``chars_per_text`` characters from a hashed position.
     Rows without text, letters or language take no part.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
-    counts = {r.l: r["count"] for r in rows.groupBy("l").count().collect()}
+    rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l"), F.xxhash64(text).alias("h")).where(
+        "t is not null and l is not null")
+    counts = {r.l: r["count"] for r in rows.select("l", "h").distinct().groupBy("l").count().collect()}
     model = LanguageModel(sorted(counts))
     if not counts:
         return model
-    draw = F.pmod(F.xxhash64("t"), F.lit(1_000_003)) / 1_000_003.0
+    draw = F.pmod("h", F.lit(1_000_003)) / 1_000_003.0
     share = F.lit(0.0)
     for language, count in counts.items():
         share = F.when(F.col("l") == language, min(1.0, 2 * texts_per_language / count)).otherwise(share)
     start = F.pmod(F.xxhash64("t", F.lit(1)), F.greatest(F.length("t") - chars_per_text, F.lit(1))) + 1
     sample = (rows.where((draw <= share) & F.col("t").rlike(r"\p{L}"))
-              .select("l", draw.alias("d"), F.substring("t", start.cast("int"), F.lit(chars_per_text)).alias("t"))
+              .select("l", "h", draw.alias("d"), F.substring("t", start.cast("int"), F.lit(chars_per_text)).alias("t"))
+              .dropDuplicates(["l", "h"])
               .toPandas().sort_values(["l", "d", "t"]).groupby("l").head(texts_per_language))
     index = {language: i for i, language in enumerate(model.languages)}
     xs, ys = [], []

@@ -1,9 +1,10 @@
 """Language identification: held-out accuracy and defined results for odd rows."""
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from gridcast.llm.language import document_languages, predict, train
+from gridcast.llm.language import LanguageModel, document_languages, predict, train
 
 
 def test_held_out_accuracy(spark, sf):
@@ -28,3 +29,11 @@ def test_odd_rows(spark):
     assert [p.lang_pred for p in got] == ["und"] * 3 + ["en", "de"]
     nothing = train(known.limit(0))
     assert {r.p.lang_pred for r in odd.select(predict(F.col("text"), nothing).alias("p")).collect()} == {"und"}
+
+
+def test_copies_take_no_places_in_the_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda self, rows, labels: seen.append(rows))
+    texts = ["copied"] * 5000 + ["text " + "abcdefghij"[i % 10] * (1 + i // 10) for i in range(40)]
+    train(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"), texts_per_language=50)
+    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 41
