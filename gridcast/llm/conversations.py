@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 from collections.abc import Iterator
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby, islice, repeat
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -185,6 +185,11 @@ def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 1000) -> Iterator[tu
             yield from zip(*(c.to_pylist() for c in batch.slice(start, at_once).columns))
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema, at_once: int = 100) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(rows, at_once)):
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema)
+
+
 def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
            text: str = "text", piece_rows: int = 200) -> DataFrame:
     """``conversation, gaps, blank, duplicate, truncated, illegal, cost, edits, messages``: repaired conversations.
@@ -217,13 +222,12 @@ def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
         for records, whole in _pieces(_rows(batches), 2 * piece_rows):
             facts, messages = _examined(records, whole)
             number += 1
-            yield pa.record_batch([pa.array([records[0][0]] * 2, kind), pa.array([0, 1]), pa.array([number] * 2),
-                                   pa.array([pickle.dumps(facts), pickle.dumps(messages)])], ["c", "part", "number", "data"])
+            yield records[0][0], 0, number, pickle.dumps(facts)
+            yield records[0][0], 1, number, pickle.dumps(messages)
 
     def assemble(batches):
         def row(key, total, edits, messages):
-            return pa.record_batch([pa.array([key], kind), *(pa.array([total[x]]) for x in COUNTS), pa.array(["".join(edits)]),
-                                    pa.array([messages], MESSAGES)], [conversation, *COUNTS, "edits", "messages"])
+            return key, *(total[x] for x in COUNTS), "".join(edits), messages
 
         for key, records in groupby(_rows(batches, 20), lambda r: r[0]):
             facts, edits, messages, held = [], [], [], 0
@@ -244,11 +248,13 @@ def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                 held += len(piece)
             yield row(key, total, edits, messages)
 
-    spark_type = turns.schema[conversation].dataType
+    spark_type = turns.schema[conversation].dataType.simpleString()
     kind = turns.select(conversation).limit(0).toArrow().schema.field(0).type
-    examined = ordered.mapInArrow(examine, f"c {spark_type.simpleString()}, part long, number long, data binary")
+    pieces = pa.schema([("c", kind), ("part", pa.int64()), ("number", pa.int64()), ("data", pa.binary())])
+    out = pa.schema([(conversation, kind), *((x, pa.int64()) for x in COUNTS), ("edits", pa.string()), ("messages", MESSAGES)])
+    examined = ordered.mapInArrow(lambda b: _batches(examine(b), pieces), f"c {spark_type}, part long, number long, data binary")
     return examined.repartition("c").sortWithinPartitions("c", "part", "number").mapInArrow(
-        assemble, f"`{conversation}` {spark_type.simpleString()}, " + ", ".join(f"{x} long" for x in COUNTS)
+        lambda b: _batches(assemble(b), out), f"`{conversation}` {spark_type}, " + ", ".join(f"{x} long" for x in COUNTS)
         + ", edits string, messages array<struct<role string, text string>>")
 
 
@@ -265,10 +271,9 @@ def repair_digests(turns: DataFrame) -> DataFrame:
                 for m in messages:
                     sha.update(f"{between}{m['role']}:{m['text']}".encode())
                     between = "\n"
-            yield pa.record_batch([pa.array([key], kind), *(pa.array([x]) for x in total), pa.array(["".join(audit)]),
-                                   pa.array([sha.hexdigest()])], ["conv_id", *COUNTS, "audit", "repaired_sha256"])
+            yield key, *total, "".join(audit), sha.hexdigest()
 
-    repaired = repair(turns)
     kind = turns.select("conv_id").limit(0).toArrow().schema.field(0).type
-    return repaired.mapInArrow(digest, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, "
+    out = pa.schema([("conv_id", kind), *((x, pa.int64()) for x in COUNTS), ("audit", pa.string()), ("repaired_sha256", pa.string())])
+    return repair(turns).mapInArrow(lambda b: _batches(digest(b), out), f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, "
                                + ", ".join(f"{x} long" for x in COUNTS) + ", audit string, repaired_sha256 string")

@@ -17,6 +17,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import groupby
 
 import numpy as np
@@ -31,7 +32,9 @@ SPACE = "▁"
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 # Distinct words kept with their ids between batches of a task.
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 50_000
+# Characters from which a word is merged on its own.
+LONG_WORD = 1000
 
 
 def _fields(data: bytes):
@@ -91,7 +94,7 @@ class PieceModel:
             return cls(f.read())
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("merges", "surfaces")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("merges", "pairs", "surfaces")}
 
     @cached_property
     def merges(self) -> dict:
@@ -138,8 +141,50 @@ class PieceModel:
         at = np.minimum(np.searchsorted(table, values), len(table) - 1)
         return at, table[at] == values
 
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol of each pair, for words too long for rounds."""
+        m = self.merges
+        return dict(zip(m["keys"].tolist(), zip(m["ranks"].tolist(), m["merged"].tolist())))
+
+    def encode_long(self, word: str) -> bytes:
+        """The ids of one long word: only the neighbours of a merge are looked at again.
+
+        Rounds over the whole word would take time with the square of its length.
+        """
+        m, pairs = self.merges, self.pairs
+        chars = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.int64)
+        at, known = self._find(m["chars"], chars)
+        # A last symbol that pairs with nothing ends the word.
+        symbol = np.append(np.where(known, m["ids"][at], -1 - chars), -1).tolist()
+        before, after = list(range(-1, len(symbol) - 1)), list(range(1, len(symbol) + 1))
+        key = lambda a, b: a * m["base"] + b if a >= 0 and b >= 0 else -1
+        waiting = [(pairs[k][0], i, k) for i, k in enumerate(map(key, symbol, symbol[1:])) if k in pairs]
+        heapify(waiting)
+        while waiting:
+            _, i, k = heappop(waiting)
+            gone = after[i]
+            if symbol[i] is None or gone >= len(symbol) or key(symbol[i], symbol[gone]) != k:
+                continue
+            symbol[i], symbol[gone] = pairs[k][1], None
+            after[i] = after[gone]
+            if after[i] < len(symbol):
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < len(symbol) and (k := key(symbol[left], symbol[right])) in pairs:
+                    heappush(waiting, (pairs[k][0], left, k))
+        left = np.array([s for s in symbol[:-1] if s is not None])
+        return self._pack(left, np.zeros(len(left), np.int64), 1)[0]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian int32 bytes."""
+        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+        if long:
+            rest = [w for w in words if len(w) <= LONG_WORD]
+            ids = self.encode_words(rest) if rest else []
+            for i in long:
+                ids.insert(i, self.encode_long(words[i]))
+            return ids
         m = self.merges
         chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -284,6 +329,24 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return texts(ids)
 
 
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """``struct<ids array<int>, decoded string>``: ids of each whole text, and the text they give again.
+
+    The same as :func:`encode` and then :func:`decode`, but a task needs only one Python
+    worker with one copy of the model.
+    """
+    @F.arrow_udf("ids array<int>, decoded string")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache: dict[str, bytes] = {}
+        for batch in slices(batches, 200):
+            encoded = model.encode(batch.to_pylist(), cache)
+            ends = np.cumsum([0, *map(len, encoded)]) // 4
+            ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"), pa.int32())
+            decoded = pa.array((model.decode(np.frombuffer(e, "<i4").tolist()) for e in encoded), pa.string())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), decoded], ["ids", "decoded"])
+    return pieces(text)
+
+
 def piece_digests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests.
 
@@ -293,8 +356,8 @@ def piece_digests(spark: SparkSession, root: str, model_path: str | None = None)
     """
     model = PieceModel.load(model_path or os.path.join(
         os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = read_table(spark, root, "documents").select("doc_id", encode(F.col("text"), model).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    found = read_table(spark, root, "documents").select("doc_id", round_trip(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))

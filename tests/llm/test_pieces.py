@@ -2,6 +2,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -29,6 +30,15 @@ def test_random_texts_encode_and_decode_as_the_library(library):
     assert [model.decode(ids) for ids in want] == library.decode(want)
 
 
+def test_long_words_encode_as_the_library_in_bearable_time(library):
+    draw, model = random.Random(7), PieceModel.load(MODEL)
+    words = ["".join(draw.choices("etaoinshr", k=n)) for n in (1001, 5000, 20_000)] + ["ab" * 2000, "a" * 3001, "é中😀ing" * 300, "the" * 900 + "▁" * 2000]
+    assert [list(memoryview(x).cast("i")) for x in model.encode(["x " + w + " the" for w in words], {})] == library.encode(["x " + w + " the" for w in words])
+    start = time.process_time()
+    model.encode(["".join(draw.choices("etaoinshr", k=300_000))], {})
+    assert time.process_time() - start < 30
+
+
 def test_decoding_of_broken_byte_runs_and_control_ids(library):
     draw = random.Random(6)
     model = PieceModel.load(MODEL)
