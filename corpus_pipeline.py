@@ -45,8 +45,9 @@ def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and whether decoding these gives the text again."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.withColumn("piece_ids", pieces.encode(F.col("text"), model)).withColumn(
-        "round_trip", pieces.decode(F.col("piece_ids"), model) == F.coalesce("text", F.lit("")))
+    found = docs.withColumn("_found", pieces.round_trip(F.col("text"), model))
+    return found.select(*docs.columns, F.col("_found.ids").alias("piece_ids"),
+                        (F.col("_found.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [
