@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import present_sum
 from gridcast.functions.timeparse import hour_start, month_start
+from gridcast.operators.bootstrap import bootstrap_band
 from gridcast.operators.joins import bounded_broadcast
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.stats import fit_band, linear_fit, pairwise_corr
@@ -56,30 +57,41 @@ def consumption_vs_price(spark: SparkSession, root: str) -> DataFrame:
     return pairwise_corr(j.select(*cols), cols)
 
 
-def _net_vs_price(spark: SparkSession, root: str, name: str) -> DataFrame:
+def net_vs_price(spark: SparkSession, root: str, name: str, *keep: str) -> DataFrame:
+    """Net export ``x`` and zone price ``y`` of each area and start, with ``zone_id``."""
     n = net_exchange(spark, root, name)
     e, i = F.col("export_mwh"), F.col("import_mwh")
     x = F.when(e.isNotNull() | i.isNotNull(),
                F.coalesce(e, F.lit(0.0)) - F.coalesce(i, F.lit(0.0)))
     n = n.select(*ON, x.alias("x"))
-    return area_prices(spark, root, n).select("zone_id", "x",
+    return area_prices(spark, root, n).select("zone_id", *keep, "x",
                                               F.col("price_eur_mwh").alias("y"))
 
 
 def flows_vs_price(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of zone price on the net physical export of the zone's
     grid areas, per zone."""
-    return linear_fit(_net_vs_price(spark, root, "border_flows"), ["zone_id"], "x", "y")
+    return linear_fit(net_vs_price(spark, root, "border_flows"), ["zone_id"], "x", "y")
 
 
 def exchanges_vs_price(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of zone price on the scheduled net export, per zone."""
-    return linear_fit(_net_vs_price(spark, root, "scheduled_exchanges"), ["zone_id"], "x", "y")
+    return linear_fit(net_vs_price(spark, root, "scheduled_exchanges"), ["zone_id"], "x", "y")
 
 
 def flow_price_band(spark: SparkSession, root: str) -> DataFrame:
     """Fitted price-on-net-export line with its 95% band on 100 even points, per zone."""
-    return fit_band(_net_vs_price(spark, root, "border_flows"), ["zone_id"], "x", "y")
+    return fit_band(net_vs_price(spark, root, "border_flows"), ["zone_id"], "x", "y")
+
+
+def bootstrap_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Price lines over physical and scheduled net exports per zone, with bootstrapped 95% bands.
+
+    Unlike :func:`flow_price_band`, the band assumes nothing about how prices scatter.
+    """
+    pairs = [net_vs_price(spark, root, name, *ON).select(F.lit(name).alias("feed"), "*")
+             for name in ("border_flows", "scheduled_exchanges")]
+    return bootstrap_band(pairs[0].unionByName(pairs[1]), ["feed", "zone_id"], ON, "x", "y")
 
 
 def area_daily_energy_balance(spark: SparkSession, root: str) -> DataFrame:
