@@ -15,24 +15,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each column over its present values (the mean of the two
-    middle values for an even count); NULL for a column without present values.
-
-    The columns are unpivoted into ``(name, value)`` rows and ranked by one
-    distributed sort, so neither a column nor its distinct values have to fit
-    in one task; only the middle rows of each column are aggregated.
-    """
-    from gridcast.operators.ordering import exact_percentiles
-    if not columns:
-        return {}
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("kv")).select("kv.name", "kv.value")
-    found = {r["name"]: r["p0"] for r in exact_percentiles(long, ["name"], "value", [0.5])
-             .collect()}
-    return {c: found.get(c) for c in columns}
+from gridcast.operators.selection import exact_medians
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str],

@@ -225,8 +225,8 @@ def finalize_grains(spark: SparkSession, root: str, out: str | None = None) -> D
     """Write the hourly, daily and weekly tables of the finalized area rows, time
     column first; return ``(grain, path, rows)`` per written table."""
     from gridcast.operators.resample import resample_means
-    from gridcast.plans.common import run_folder
-    out = out or run_folder(spark, "finalize")
+    from gridcast.plans.common import job_folder
+    out = out or job_folder(spark, root, "finalize")
     rows = finalized_rows(spark, root).persist()
     try:
         measures = [c for c in rows.columns if c not in ("area_id", "start")]

@@ -13,7 +13,7 @@ from gridcast.functions.numbers import present_sum
 from gridcast.functions.timeparse import day_start, hour_start
 from gridcast.operators.joins import bounded_broadcast
 from gridcast.plans import sqlparts
-from gridcast.plans.common import area_zones, feed, prices, run_folder
+from gridcast.plans.common import area_zones, feed, job_folder, prices
 from gridcast.operators.ordering import ensure_checkpoint_dir
 
 DRIVERS = ("load_forecast_mwh", "residual_forecast_mwh", "solar_forecast_mwh", "wind_forecast_mwh",
@@ -90,10 +90,16 @@ def forecast_next_day_prices(spark: SparkSession, root: str) -> DataFrame:
     model = fit_price_model(rows.where(F.to_date("start") < first))
     if model is None:
         return later.select(*shown, F.lit(0.0).alias("forecast_eur_mwh"))
-    model.write().save(run_folder(spark, "price-model"))
+    model.write().overwrite().save(job_folder(spark, root, "price_model"))
     return model.transform(later).select(*shown, "forecast_eur_mwh")
 
 
+def forecast_with_saved_model(spark: SparkSession, root: str, drivers: DataFrame) -> DataFrame:
+    """``drivers`` with ``forecast_eur_mwh`` from the model that :func:`forecast_next_day_prices` saved."""
+    model = PipelineModel.load(job_folder(spark, root, "price_model"))
+    return model.transform(drivers).select(*drivers.columns, "forecast_eur_mwh")
+
+
 # Reference SQL (DuckDB) stating what the drivers are.
 
 def _known(name: str, keys: list[str], measures: list[str], cutoff: str) -> str:

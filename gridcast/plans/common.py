@@ -54,20 +54,18 @@ def area_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs.
+    """Shared folder for job outputs, the same in every application.
 
     Taken from the session setting ``spark.gridcast.output.root``, else a folder
-    under the cluster's checkpoint directory, else under the SQL warehouse
-    directory where managed tables live. Jobs never pick a machine-local
-    temporary folder themselves.
+    in the one that ``spark.checkpoint.dir`` names, else in the SQL warehouse
+    directory where managed tables live. Spark's own checkpoints lie in a folder
+    with a new random name for each application, so they are no place for outputs.
     """
     root = spark.conf.get("spark.gridcast.output.root", None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/gridcast-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gridcast-output"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return shared.rstrip("/") + "/gridcast-output"
 
 
 def job_folder(spark: SparkSession, root: str, job: str) -> str:

@@ -8,18 +8,21 @@ loop over datasets on the driver, never over rows.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import is_plain_number, nan_to_null
 from gridcast.functions.timeparse import parse_export_timestamp, parse_interval_time
-from gridcast.operators.impute import (exact_medians, fill_values, fit_bounds, minmax_scale,
-                                       most_frequent, null_counts)
+from gridcast.operators.impute import null_counts
 from gridcast.operators.ordering import number_rows
-from gridcast.plans.common import job_folder, run_folder
+from gridcast.operators.transform import FittedTransform
+from gridcast.plans import sqlparts
+from gridcast.plans.common import job_folder
+from gridcast.plans.outages import SERIES, series_columns
 from gridcast.plans.quality import MISSING_TOKENS
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import FEEDS, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +73,7 @@ def refine_export(spark: SparkSession, root: str) -> DataFrame:
     number the rows by time, write the refined table and its null audit."""
     raw = read_table(spark, root, "load_actual")
     parsed, tcols = parse_times(raw, nan_as_null=True)
-    out = run_folder(spark, "refine_load_actual")
+    out = job_folder(spark, root, "refine_load_actual")
     null_counts(parsed, tcols).write.mode("overwrite").parquet(f"{out}/null_audit")
     kept = drop_undated(parsed, tcols)
     order = [F.col("start_date").asc_nulls_last(), F.col("end_date").asc_nulls_last(),
@@ -121,8 +124,8 @@ def infer_numeric(df: DataFrame, columns: list[str]) -> list[str]:
     return [c for c in columns if row[c] == 0]
 
 
-def transformed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Impute and scale a refined table.
+def transformed(df: DataFrame, keep: tuple[str, ...] = (), scale: bool = True) -> DataFrame:
+    """Impute and, unless ``scale`` is off, scale a refined table.
 
     Numeric measures (not ids, not times, not ``keep``) take their exact median
     in empty cells and are then min-max scaled over the whole table, a
@@ -145,22 +148,15 @@ def transformed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     numeric = [f.name for f in df.schema.fields
                if f.name not in skip and f.dataType.typeName() in ("double", "float", "integer",
                                                                    "long", "short")]
-    medians = exact_medians(df, numeric)
-    modes = most_frequent(df, text)
-    filled = fill_values(df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text
-                                     else F.col(c) for c in df.columns]),
-                         {**medians, **modes})
-    # Filling with the median leaves each column's minimum and maximum as they
-    # were, so the bounds come from the same input.
-    bounds = fit_bounds(df.select(*numeric), numeric) if numeric else None
-    return minmax_scale(filled, bounds) if bounds else filled
+    present = df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])
+    return FittedTransform.fit(present, numeric, text).apply(present, scale)
 
 
 def transform_export(spark: SparkSession, root: str) -> DataFrame:
     """Impute and min-max scale the refined actual-load table; write it as
     ``transformed_refined_load_actual``."""
     ref = refine_export(spark, root).drop("position")
-    out = run_folder(spark, "transform_load_actual")
+    out = job_folder(spark, root, "transform_load_actual")
     t = transformed(ref, keep=("published_at",))
     t.write.mode("overwrite").parquet(f"{out}/transformed_refined_load_actual")
     return spark.read.parquet(f"{out}/transformed_refined_load_actual")
@@ -192,6 +188,33 @@ def transform_all_exports(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "dataset string, status string, rows bigint")
 
 
+def fit_feed_transforms(spark: SparkSession, root: str, before: str) -> None:
+    """Fit and save the fill values and bounds of every interval feed, from rows published before a UTC time."""
+    for name in INTERVAL_DATASETS:
+        known = refined(read_table(spark, root, name).where(F.col("published_at") < F.lit(before).cast("timestamp_ntz")))
+        FittedTransform.fit(known, FEEDS[name].measures).save(spark, f"{job_folder(spark, root, 'feed_transforms')}/{name}")
+
+
+def apply_saved_transform(spark: SparkSession, root: str, since: str = "2024-10-28 00:00:00") -> DataFrame:
+    """Feed rows published from ``since`` on, filled and scaled with what earlier rows have taught.
+
+    One row per feed row and measure, with the scaled value and the value in its own unit.
+    """
+    fit_feed_transforms(spark, root, since)
+    parts = []
+    for name in INTERVAL_DATASETS:
+        fitted = FittedTransform.load(spark, f"{job_folder(spark, root, 'feed_transforms')}/{name}")
+        new = refined(read_table(spark, root, name).where(F.col("published_at") >= F.lit(since).cast("timestamp_ntz")))
+        measures = list(FEEDS[name].measures)
+        scaled = fitted.apply(new)
+        # Both forms of a measure in one row, so that they need no join.
+        both = fitted.restore(scaled.withColumns({f"{m}_scaled": F.col(m) for m in measures}))
+        parts.append(both.select(
+            F.lit(name).alias("dataset"), *series_columns(name), F.col("start_date").alias("start"), "published_at",
+            F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{m}_scaled").alias("scaled"), F.col(m).alias("restored")) for m in measures]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) stating what the refine step returns.
 
 def _refine_sql() -> str:
@@ -206,3 +229,22 @@ WHERE start_date IS NOT NULL OR end_date IS NOT NULL"""
 
 
 REFINE_EXPORT_SQL = _refine_sql()
+
+
+def _saved_transform_sql(since: str = "2024-10-28 00:00:00") -> str:
+    names = {"counterpart_zone_id": "zone_id"}
+    parts = []
+    for name in INTERVAL_DATASETS:
+        spec = FEEDS[name]
+        given = {names.get(k, k): k for k in spec.keys}
+        keys = ", ".join(f"{given.get(k, 'NULL')} AS {k}" for k in SERIES[1:])
+        dated = f"({sqlparts.ts('start_date')} IS NOT NULL OR {sqlparts.ts('end_date')} IS NOT NULL)"
+        for m in spec.measures:
+            parts.append(f"""SELECT '{name}' AS dataset, {keys}, {sqlparts.ts('start_date')} AS start, published_at, '{m}' AS measure,
+  CASE WHEN hi > lo THEN (coalesce({sqlparts.num(m)}, mid) - lo) / (hi - lo) END AS scaled, CASE WHEN hi > lo THEN coalesce({sqlparts.num(m)}, mid) END AS restored
+FROM {name}, (SELECT median({sqlparts.num(m)}) AS mid, min({sqlparts.num(m)}) AS lo, max({sqlparts.num(m)}) AS hi FROM {name}
+  WHERE {dated} AND published_at < '{since}') WHERE {dated} AND published_at >= '{since}'""")
+    return " UNION ALL ".join(parts)
+
+
+APPLY_SAVED_TRANSFORM_SQL = _saved_transform_sql()

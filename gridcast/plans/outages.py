@@ -52,6 +52,13 @@ def _timestamp(minute: Column) -> Column:
                                 F.floor(minute % 1440 / 60).cast("int"), (minute % 60).cast("int"), F.lit(0))
 
 
+def series_columns(name: str) -> list[Column]:
+    """What names a series of the feed ``name``: area, zone or counterpart zone, and operator, NULL where it has none."""
+    given = {"zone_id" if k == "counterpart_zone_id" else k: F.col(k) for k in FEEDS[name].keys}
+    kinds = {"area_id": "bigint", "zone_id": "bigint", "operator_code": "string"}
+    return [given.get(k, F.lit(None)).cast(kind).alias(k) for k, kind in kinds.items()]
+
+
 def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Every unbroken run of missing intervals in each series of the interval feeds.
 
@@ -60,17 +67,13 @@ def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     else every quarter hour. No calendar is laid out; neighbouring rows show what
     lies between them. Rows off that grid fill no gap.
     """
-    none = {"area_id": "bigint", "zone_id": "bigint", "operator_code": "string"}
     hourly_areas = bounded_broadcast(
         read_table(spark, root, "grid_areas").where("forecast_resolution = 'PT60M'")
         .select("area_id", F.lit(60).alias("hourly")).distinct())
     parts = []
-    for name, spec in FEEDS.items():
-        names = {"counterpart_zone_id": "zone_id"}
-        given = {names.get(k, k): F.col(k) for k in spec.keys}
-        keys = [given.get(k, F.lit(None)).cast(kind).alias(k) for k, kind in none.items()]
+    for name in FEEDS:
         rows = read_table(spark, root, name).select(
-            F.lit(name).alias("dataset"), *keys, parse_interval_time("start_date").alias("start"))
+            F.lit(name).alias("dataset"), *series_columns(name), parse_interval_time("start_date").alias("start"))
         step = F.lit(60 if name in HOURLY_FEEDS else 15)
         if name == "generation_forecast":
             rows, step = rows.join(hourly_areas, "area_id", "left"), F.coalesce("hourly", step)

@@ -12,7 +12,7 @@ from gridcast.functions.numbers import is_plain_number
 from gridcast.functions.timeparse import parse_interval_time
 from gridcast.operators.ordering import exact_percentiles
 from gridcast.operators.revisions import count_repeats, current_rows
-from gridcast.plans.common import job_folder, run_folder
+from gridcast.plans.common import job_folder
 from gridcast.sources.tables import FEEDS, read_table
 
 # Interval feeds whose time columns the parse audit covers.
@@ -56,7 +56,7 @@ def validate_and_quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
     """Validate the generation feed: good rows go to a validated table, bad rows
     to a quarantine table with the first reason they failed, and the number of
     rows per reason to a table of counts. Returns the quarantined rows."""
-    out = run_folder(spark, "validate_generation")
+    out = job_folder(spark, root, "validate_generation")
     report = split_valid(read_table(spark, root, "generation_actual"), f"{out}/validated",
                          f"{out}/quarantine")
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")

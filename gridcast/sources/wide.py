@@ -64,4 +64,4 @@ def write_feeds(rows: DataFrame, folder: str, datasets: Sequence[str] = ("zone_p
             *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in spec.measures])
         table.select(*spec.keys, interval_label("start").alias("start_date"),
                      F.lit(None).cast("string").alias("end_date"), *spec.measures,
-                     F.localtimestamp().alias("published_at")).write.parquet(table_path(folder, dataset))
+                     F.localtimestamp().alias("published_at")).write.mode("append").parquet(table_path(folder, dataset))
