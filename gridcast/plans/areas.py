@@ -67,7 +67,7 @@ def net_exchange(spark: SparkSession, root: str, name: str, **kwargs) -> DataFra
                                  F.count(F.lit(1)).alias("counterparts"))
 
 
-def area_prices(spark: SparkSession, root: str, area_rows: DataFrame) -> DataFrame:
+def area_prices(spark: SparkSession, root: str, area_rows: DataFrame, **kwargs) -> DataFrame:
     """Attach the price of each row's zone at the same start.
 
     The area-to-zone map (one row per area) and the current prices (one row
@@ -77,24 +77,28 @@ def area_prices(spark: SparkSession, root: str, area_rows: DataFrame) -> DataFra
     past the bound the optimizer falls back to shuffle joins.
     """
     with_zone = area_rows.join(bounded_broadcast(area_zones(spark, root)), "area_id")
-    price_rows = bounded_broadcast(prices(spark, root),
+    price_rows = bounded_broadcast(feed(spark, root, "zone_prices", **kwargs),
                                    bound=read_table(spark, root, "zone_prices"))
     return with_zone.join(price_rows, ["zone_id", "start"])
 
 
-def join_area_feeds(spark: SparkSession, root: str) -> DataFrame:
+def join_area_feeds(spark: SparkSession, root: str, known=None, wanted=None) -> DataFrame:
     """Seven-feed time join per grid area on equal (area_id, start).
 
     Flows and exchanges are first summed over counterpart zones. A column name
     already taken by an earlier feed gets that feed's suffix. Only starts
     present in every feed survive, so quarter hours off the hour drop out; they
-    leave each feed before its revisions are compared and shuffled.
+    leave each feed before its revisions are compared and shuffled. So do the rows
+    that ``known`` takes out of any feed and ``wanted`` out of the area feeds; both
+    are functions from rows with ``start`` and ``published_at`` to those to keep.
     """
     raw_prices = read_table(spark, root, "zone_prices")
     priced = bounded_broadcast(
         raw_prices.select(parse_interval_time("start_date").alias("start")).distinct(), bound=raw_prices)
 
     def at_prices(rows: DataFrame) -> DataFrame:
+        for keep in filter(None, (known, wanted)):
+            rows = keep(rows)
         return rows.join(priced, "start", "left_semi")
 
     def part(name: str) -> DataFrame:
@@ -103,7 +107,7 @@ def join_area_feeds(spark: SparkSession, root: str) -> DataFrame:
         return area_feed(spark, root, name, keep=at_prices).drop("zone_id")
 
     joined = join_feeds(part("load_actual"), [(part(n), suffix) for n, suffix in JOINED_FEEDS], ON)
-    return area_prices(spark, root, joined).select(*JOINED_COLUMNS)
+    return area_prices(spark, root, joined, keep=known).select(*JOINED_COLUMNS)
 
 
 def hourly_area_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -196,16 +200,22 @@ def finalized_rows(spark: SparkSession, root: str) -> DataFrame:
     """The finalize step before resampling: joined feeds, forecast total and
     generation imbalance (before filling), medians filled, price features per
     area, and the consumption imbalance (after filling)."""
-    from gridcast.operators.features import price_features
     from gridcast.operators.ordering import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    j = join_area_feeds(spark, root)
-    fc_cols = [c for c in j.columns if "forecast_generation" in c]
-    total = row_sum(fc_cols)
-    j = j.select("*", total.alias("total_forecast_generation"),
-                 (F.col("total_mwh") - total).alias("generation_imbalance")).checkpoint(eager=True)
+    j = with_imbalance(join_area_feeds(spark, root)).checkpoint(eager=True)
     cols = _double_columns(j)
-    filled = fill_values(j, exact_medians(j, cols))
+    return with_features(fill_values(j, exact_medians(j, cols)))
+
+
+def with_imbalance(joined: DataFrame) -> DataFrame:
+    """The joined table with its forecast total and generation imbalance."""
+    total = row_sum([c for c in joined.columns if "forecast_generation" in c])
+    return joined.select("*", total.alias("total_forecast_generation"), (F.col("total_mwh") - total).alias("generation_imbalance"))
+
+
+def with_features(filled: DataFrame) -> DataFrame:
+    """The filled table with the price features of each area and the consumption imbalance."""
+    from gridcast.operators.features import price_features
     feats = price_features(filled, ["area_id"], materialize=False)
     return feats.withColumn("consumption_imbalance", F.col("total_grid_load_mwh")
                             - F.col("total_grid_load_mwh_forecast_consumption"))
