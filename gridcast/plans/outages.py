@@ -11,9 +11,12 @@ from gridcast.functions.timeparse import parse_interval_time
 from gridcast.operators.joins import bounded_broadcast
 from gridcast.operators.ordering import ensure_checkpoint_dir
 from gridcast.plans import sqlparts
+from gridcast.plans.common import feed
 from gridcast.sources.tables import FEEDS, read_table
 
 HOURLY_FEEDS = ("zone_prices", "scheduled_exchanges")
+# Feeds of measured, not forecast or traded, energy.
+MEASURED = ("load_actual", "generation_actual", "border_flows")
 SERIES = ["dataset", "area_id", "zone_id", "operator_code"]
 
 
@@ -94,6 +97,38 @@ def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
         _timestamp(_before(F.col("minute"))).alias("last_missing"), "intervals")
 
 
+def complete_measured_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every measured load, generation and flow series without gaps; estimates are marked.
+
+    A missing quarter hour lies on the straight line between the nearest present values
+    before and after it, and equals the nearest one at either end. Only present values are
+    put in order; each then fills the gap that follows it.
+    """
+    parts = []
+    for name in MEASURED:
+        spec = FEEDS[name]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in spec.measures])
+        minute = F.unix_date(F.to_date("start")) * 1440 + F.hour("start") * 60 + F.minute("start")
+        parts.append(feed(spark, root, name).select(F.lit(name).alias("dataset"), *series_columns(name)[:2],
+                                                    minute.alias("minute"), F.inline(values)))
+    ensure_checkpoint_dir(spark)
+    rows = reduce(DataFrame.unionByName, parts).withColumn("step", F.lit(15)).checkpoint()
+    low, high = (F.lit(x).cast("long") for x in rows.agg(F.ceil(F.min("minute") / 15) * 15, F.floor(F.max("minute") / 15) * 15).first())
+    minute, following = F.col("minute"), F.col("following")
+    series = Window.partitionBy("dataset", "area_id", "zone_id", "measure").orderBy("minute")
+    present = rows.where(F.col("value").isNotNull() & (minute % 15 == 0) & ~_skipped(minute)).select(
+        "*", F.lead("minute").over(series).alias("following"), F.lead("value").over(series).alias("next_value"),
+        F.lag("minute").over(series).isNull().alias("is_first"))
+    # From each value to the next one; the first also reaches back to the start, the last on to the end.
+    filled = present.withColumn("at", F.explode(F.sequence(
+        F.when(F.col("is_first"), low).otherwise(minute), F.coalesce(following - 15, high), F.lit(15).cast("long")))).where(~_skipped(F.col("at")))
+    way = (_number(F.col("at")) - _number(minute)) / (_number(following) - _number(minute))
+    between = (F.col("at") > minute) & following.isNotNull()
+    value = F.when(between, F.col("value") + (F.col("next_value") - F.col("value")) * way).otherwise(F.col("value"))
+    return filled.select("dataset", "area_id", "zone_id", "measure", _timestamp(F.col("at")).alias("start"), value.alias("value"),
+                         (F.col("at") != minute).alias("estimated"))
+
+
 # Reference SQL (DuckDB): lays out every expected interval and looks for its row.
 
 def _starts(name: str) -> str:
@@ -126,3 +161,27 @@ WITH r(dataset, area_id, zone_id, operator_code, step, start) AS ({' UNION '.joi
 SELECT dataset, CAST(area_id AS BIGINT) AS area_id, CAST(zone_id AS BIGINT) AS zone_id, operator_code,
        min(start) AS first_missing, max(start) AS last_missing, count(*) AS intervals
 FROM gone GROUP BY dataset, area_id, zone_id, operator_code, run"""
+
+
+def _completed_sql(name: str) -> str:
+    spec = FEEDS[name]
+    zone = "counterpart_zone_id" if "counterpart_zone_id" in spec.keys else "NULL"
+    return " UNION ALL ".join(f"SELECT '{name}' AS dataset, area_id, CAST({zone} AS BIGINT) AS zone_id, '{m}' AS measure, start, {m} AS value "
+                              f"FROM {sqlparts.current(name, list(spec.keys), [m])}" for m in spec.measures)
+
+
+COMPLETE_MEASURED_SERIES_SQL = f"""
+WITH r AS ({' UNION ALL '.join(map(_completed_sql, MEASURED))}),
+  grid AS (SELECT start, row_number() OVER (ORDER BY start) AS n FROM (SELECT unnest(generate_series(
+      date_trunc('hour', min(start)), max(start), INTERVAL 15 MINUTE)) AS start, min(start) AS lo FROM r)
+    WHERE start >= lo AND NOT (month(start) = 3 AND day(start) > 24 AND dayofweek(start) = 0 AND hour(start) = 2)),
+  e AS (SELECT k.*, g.start, g.n, r.value, CASE WHEN r.value IS NOT NULL THEN g.n END AS seen
+    FROM (SELECT DISTINCT dataset, area_id, zone_id, measure FROM r WHERE value IS NOT NULL) k CROSS JOIN grid g
+    LEFT JOIN r ON r.dataset = k.dataset AND r.area_id = k.area_id AND r.zone_id IS NOT DISTINCT FROM k.zone_id
+      AND r.measure = k.measure AND r.start = g.start),
+  w AS (SELECT *, last_value(value IGNORE NULLS) OVER b AS v0, last_value(seen IGNORE NULLS) OVER b AS n0,
+      first_value(value IGNORE NULLS) OVER f AS v1, first_value(seen IGNORE NULLS) OVER f AS n1 FROM e
+    WINDOW b AS (PARTITION BY dataset, area_id, zone_id, measure ORDER BY n ROWS UNBOUNDED PRECEDING),
+      f AS (PARTITION BY dataset, area_id, zone_id, measure ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT dataset, area_id, zone_id, measure, start, CASE WHEN value IS NOT NULL THEN value WHEN v0 IS NULL THEN v1 WHEN v1 IS NULL THEN v0
+    ELSE v0 + (v1 - v0) * (n - n0) / (n1 - n0) END AS value, value IS NULL AS estimated FROM w"""
