@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,48 @@ def _exploded_pairwise_corr(df: DataFrame, columns: Sequence[str], names: Sequen
                        F.element_at(name_of, F.col("pq.q") + 1).alias(b), "corr", "n")
 
 
+def listwise_corr(df: DataFrame, columns: Sequence[str], a: str = "col_a", b: str = "col_b") -> DataFrame:
+    """Pearson correlation of every ordered pair of columns over the rows where all are present.
+
+    Tasks reduce their rows to one count, the sums and the cross-products about a rough
+    centre, so no row is repeated for each pair. ``corr`` is NULL for fewer than two rows, a
+    constant side or infinite values. The result is one row per ordered pair: ``(a, b, corr, n)``.
+    """
+    columns, size = list(columns), len(columns)
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop("any")
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], 1)
+            if len(x):
+                # The first row met serves as centre; it is taken out again below.
+                center = x[0] if total is None else total[0]
+                with np.errstate(invalid="ignore"):
+                    x = x - center
+                    now = len(x), x.sum(0), x.T @ x
+                total = (center, *now) if total is None else (center, *(t + n for t, n in zip(total[1:], now)))
+        if total:
+            yield pa.record_batch([pa.array([total[1]]), *(pa.array([v.ravel().tolist()]) for v in (total[0], total[2], total[3]))],
+                                  ["n", "center", "sums", "products"])
+
+    # One row a task, each with as many numbers as there are pairs.
+    n, mean, spread = 0, np.zeros(size), np.zeros((size, size))
+    for r in rows.mapInArrow(moments, "n long, center array<double>, sums array<double>, products array<double>").toLocalIterator():
+        sums = np.array(r.sums)
+        here = np.array(r.center) + sums / r.n
+        apart, both = here - mean, n + r.n
+        spread += np.array(r.products).reshape(size, size) - np.outer(sums, sums) / r.n + np.outer(apart, apart) * n * r.n / both
+        mean, n = mean + apart * r.n / both, both
+    out = []
+    for i, x in enumerate(columns):
+        for j, y in enumerate(columns):
+            scale = np.sqrt(spread[i, i] * spread[j, j])
+            known = n >= 2 and 0 < scale < np.inf
+            out.append((x, y, (1.0 if i == j else float(np.clip(spread[i, j] / scale, -1, 1))) if known else None, n))
+    return df.sparkSession.createDataFrame(out, f"`{a}` string, `{b}` string, corr double, n long")
+
+
 def linear_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` per group over complete pairs.
 

@@ -17,7 +17,7 @@ from gridcast.functions.numbers import row_sum
 from gridcast.functions.timeparse import hour_start, parse_interval_time
 from gridcast.operators.impute import approx_medians, exact_medians, fill_values
 from gridcast.operators.joins import bounded_broadcast, join_feeds
-from gridcast.operators.stats import pairwise_corr
+from gridcast.operators.stats import listwise_corr
 from gridcast.plans.common import area_zones, feed, prices
 from gridcast.sources.tables import FEEDS, read_table
 
@@ -179,9 +179,7 @@ def approx_median_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Listwise Pearson matrix of price and system features over the joined table."""
-    j = join_area_feeds(spark, root).select(*CORRELATION_FEATURES).na.drop(
-        "any", subset=list(CORRELATION_FEATURES))
-    return pairwise_corr(j, CORRELATION_FEATURES)
+    return listwise_corr(join_area_feeds(spark, root), CORRELATION_FEATURES)
 
 
 def top_correlates(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
