@@ -24,6 +24,8 @@ from gridcast.sources.tables import read_table
 
 PRIME = 0x9E3779B97F4A7C15
 END = np.int64(1)
+# Stands for the missing third word at the end of a text; after all hashes in order.
+NO_WORD = np.int64(2**63 - 1)
 DISCOUNT = 0.75
 # Tokens that a task handles together, in a block of texts and on average in a part of the model.
 BLOCK_TOKENS = 2_000_000
@@ -133,15 +135,46 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), data[:1].decode()).astype(np.int64)
 
 
-def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _joined(column: pa.ChunkedArray, unpack=_unpacked) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all rows in one array, and how many each row has."""
-    arrays = [_unpacked(x) for x in column.to_pylist()]
+    arrays = [unpack(x) for x in column.to_pylist()]
     return np.concatenate([np.zeros(0, np.int64), *arrays]), np.array([len(x) for x in arrays], np.int64)
 
 
-def _split(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+def _split(values: np.ndarray, sizes: np.ndarray, pack=_packed) -> list[bytes]:
     """Packed runs of the given sizes."""
-    return [_packed(x) for x in np.split(values, np.cumsum(sizes)[:-1])]
+    return [pack(x) for x in np.split(values, np.cumsum(sizes)[:-1])]
+
+
+class WordCode:
+    """Sorted arrays of word hashes, short where the words are common.
+
+    Common words are sent as their places in a shared sorted table, other words as they are.
+    """
+
+    def __init__(self, common: np.ndarray):
+        self.common = np.unique(common)
+
+    @classmethod
+    def of(cls, blocks: DataFrame, most: int = 1 << 18, sample: int = 4) -> WordCode:
+        """A code for the ``most`` frequent words of ``sample`` blocks; which these are changes only the size of what is sent."""
+        words, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for row in blocks.select("words", "tokens").limit(sample).collect():
+            words.append(_unpacked(row.words))
+            counts.append(np.bincount(_unpacked(row.tokens), minlength=len(words[-1])))
+        words, place = np.unique(np.concatenate(words), return_inverse=True)
+        counts = _sums(place, np.concatenate(counts), len(words))
+        return cls(words[np.argsort(-counts, kind="stable")[:most]])
+
+    def pack(self, words: np.ndarray) -> bytes:
+        place = np.minimum(np.searchsorted(self.common, words), max(len(self.common) - 1, 0))
+        known = self.common[place] == words if len(self.common) else np.zeros(len(words), bool)
+        steps = _packed(np.diff(place[known], prepend=0))
+        return len(steps).to_bytes(8, "little") + steps + _packed(words[~known])
+
+    def unpack(self, data: bytes) -> np.ndarray:
+        end = 8 + int.from_bytes(data[:8], "little")
+        return np.sort(np.concatenate([self.common[np.cumsum(_unpacked(data[8:end]))], _unpacked(data[end:])]))
 
 
 class Block:
@@ -222,7 +255,7 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
         pack, f"block long, n long, keys array<{kind}>, words binary, tokens binary, sizes binary, train binary, scored binary")
 
 
-def _triple_counts(blocks: DataFrame, parts: int) -> DataFrame:
+def _triple_counts(blocks: DataFrame, parts: int, code: WordCode) -> DataFrame:
     """Each part's answers to each block: ``pairs, followers, triples`` in the block's order.
 
     Rows without a block hold words and how many distinct words follow them in the part.
@@ -232,7 +265,7 @@ def _triple_counts(blocks: DataFrame, parts: int) -> DataFrame:
             for row in batch.to_pylist():
                 block = Block(row, parts)
                 block.find_triples(parts)
-                words, rows = np.append(block.words, 0), []
+                words, rows = np.append(block.words, NO_WORD), []
                 pairs = np.split(block.pair_order, np.cumsum(np.bincount(block.part, minlength=parts))[:-1])
                 triples = np.split(block.triple_order, np.cumsum(np.bincount(block.part[block.above], minlength=parts))[:-1])
                 children = np.bincount(block.above, minlength=len(block.first))
@@ -240,12 +273,16 @@ def _triple_counts(blocks: DataFrame, parts: int) -> DataFrame:
                     if len(pair):
                         used, number = np.unique(np.concatenate([block.first[pair], block.second[pair], block.third[triple]]), return_inverse=True)
                         first, second, third = np.split(number, [len(pair), 2 * len(pair)])
-                        rows.append((part, row["block"], *map(_packed, (words[used], first, second, children[pair], third, block.times[triple]))))
+                        rows.append((part, row["block"], code.pack(words[used]),
+                                     *map(_packed, (np.diff(first, prepend=0), second, children[pair], third, block.times[triple]))))
                 if rows:
                     yield pa.record_batch([pa.array(x) for x in zip(*rows)], names)
 
     def answer(table):
-        (words, sizes), (first, pairs), (second, _), (children, _), (third, triples), (times, _) = (_joined(table.column(x)) for x in names[2:])
+        words, sizes = _joined(table.column("words"), code.unpack)
+        # Pairs come in the order of their first words.
+        first, pairs = _joined(table.column("first"), lambda data: np.cumsum(_unpacked(data)))
+        (second, _), (children, _), (third, triples), (times, _) = (_joined(table.column(x)) for x in names[4:])
         words, number = np.unique(words, return_inverse=True)
         start = np.cumsum(sizes) - sizes
         first, second = (number[x + np.repeat(start, pairs)] for x in (first, second))
@@ -263,7 +300,7 @@ def _triple_counts(blocks: DataFrame, parts: int) -> DataFrame:
     return asked.groupBy("part").applyInArrow(answer, "block long, part long, pairs binary, followers binary, triples binary")
 
 
-def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int) -> DataFrame:
+def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int, code: WordCode) -> DataFrame:
     """Each part's answers to each block: ``counts, followers`` of its words, in the block's order.
 
     Rows without a block hold how many tokens, distinct words, and words seen once and twice the part has.
@@ -273,7 +310,7 @@ def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int) -> DataFrame
 
     def sent(block, words, counts, followers, part):
         order, sizes = np.argsort(part, kind="stable"), np.bincount(part.astype(np.int64), minlength=parts)
-        columns = [_split(x[order], sizes) for x in (words, counts, followers)]
+        columns = [_split(words[order], sizes, code.pack), *(_split(x[order], sizes) for x in (counts, followers))]
         rows = [(k, block, *x) for k, x in enumerate(zip(*columns)) if sizes[k]]
         return pa.record_batch([pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.binary()) for i in range(5)], names)
 
@@ -289,7 +326,7 @@ def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int) -> DataFrame
                 yield sent(None, words, np.zeros_like(words), followers, (words.view(np.uint64) >> np.uint64(20)) % np.uint64(parts))
 
     def answer(table):
-        (words, sizes), (counts, _), (followers, _) = (_joined(table.column(x)) for x in names[2:])
+        (words, sizes), (counts, _), (followers, _) = (_joined(table.column(x), f) for x, f in zip(names[2:], (code.unpack, _unpacked, _unpacked)))
         words, number = np.unique(words, return_inverse=True)
         counts, followers = (_sums(number, x, len(words)) for x in (counts, followers))
         totals = np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum()])
@@ -307,8 +344,9 @@ def _scores(texts: DataFrame, block_tokens: int) -> DataFrame:
     """Scores of the texts ``scored`` under a model of the texts to ``train`` on."""
     blocks = saved(_blocks(texts, block_tokens))
     parts = max(1, -(-(blocks.agg(F.sum("n")).first()[0] or 0) // block_tokens))
-    triples = saved(_triple_counts(blocks, parts))
-    words = saved(_word_counts(blocks, triples, parts))
+    code = WordCode.of(blocks)
+    triples = saved(_triple_counts(blocks, parts, code))
+    words = saved(_word_counts(blocks, triples, parts, code))
     total, distinct, once, twice = sum((_unpacked(r.counts) for r in words.where("block is null").select("counts").toLocalIterator()), np.zeros(4, np.int64)).tolist()
     discount = once / (once + 2 * twice) if once and twice else 0.5
     rest = (discount * distinct / total if total else 1.0) / (distinct + 1)
