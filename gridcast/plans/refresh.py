@@ -39,8 +39,12 @@ def _partition(grain: str, period: str) -> Column:
 
 def _write(rows: DataFrame, path: str, grain: str, period: str) -> None:
     """Write ``rows`` in place of the partitions they belong to; the others stay as they are."""
-    part = rows.withColumn("part", _partition(grain, period))
-    part.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    _dealt(rows, grain, period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+
+
+def _dealt(rows: DataFrame, grain: str, period: str) -> DataFrame:
+    """Rows with their ``part``, in order of it; a part with many areas is spread over several tasks and files."""
+    return rows.withColumn("part", _partition(grain, period)).repartitionByRange("part", "area_id")
 
 
 def _grains(rows: DataFrame) -> dict[str, DataFrame]:
@@ -59,8 +63,8 @@ def build_tables(spark: SparkSession, root: str, folder: str, before: str | None
     filled = fill_values(joined, medians)
     rows = with_features(filled).checkpoint()
     # Whatever an earlier build left must not stay, so these writes replace whole tables.
-    whole = lambda table, grain, period: table.withColumn("part", _partition(grain, period)).repartition("part").write.mode(
-        "overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{folder}/{grain}")
+    whole = lambda table, grain, period: _dealt(table, grain, period).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("part").parquet(f"{folder}/{grain}")
     whole(filled.select("area_id", "start", "price_eur_mwh"), "prices", "start")
     for grain, table in _grains(rows).items():
         whole(table, grain, "period")
