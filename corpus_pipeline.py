@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame. Its result is
 written as Parquet in the shared output folder and read again as the next one's
-``docs``, so a stage that fails repeats alone. All stages but the last return the
-columns of ``documents``.
+``docs``, so lost executors cost no more than the running stage. All stages but the last
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
