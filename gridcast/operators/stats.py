@@ -118,7 +118,7 @@ def listwise_corr(df: DataFrame, columns: Sequence[str], a: str = "col_a", b: st
 
     # One row a task, each with as many numbers as there are pairs.
     n, mean, spread = 0, np.zeros(size), np.zeros((size, size))
-    for r in rows.mapInArrow(moments, "n long, center array<double>, sums array<double>, products array<double>").toLocalIterator():
+    for r in rows.mapInArrow(moments, "n long, center array<double>, sums array<double>, products array<double>").collect():
         sums = np.array(r.sums)
         here = np.array(r.center) + sums / r.n
         apart, both = here - mean, n + r.n
