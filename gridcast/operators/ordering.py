@@ -15,7 +15,8 @@ many tasks:
    global position is ``offset + index within the partition``.
 4. Within keys, the position is the global position minus the key's first
    global position plus one; a key's first position and row count come from a
-   partially aggregated ``groupBy``.
+   partially aggregated ``groupBy``, and reach the rows without a shuffle of
+   frequent keys.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.joins import join_per_key
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory; when none is set, one under the
@@ -72,12 +75,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], keys: Sequence[str
             out = out.withColumn(count_name, F.lit(total).cast("long"))
         return out
     firsts = numbered.groupBy(*keys).agg(F.min("_g").alias("_g0"),
-                                         F.count(F.lit(1)).alias("_cnt"))
-    # NULL is a key like any other.
-    named = firsts.withColumnsRenamed({k: f"_key_{k}" for k in keys})
-    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    out = numbered.join(named, same).drop(*[f"_key_{k}" for k in keys]).withColumn(
-        name, F.col("_g") - F.col("_g0") + 1)
+                                         F.count(F.lit(1)).alias("_cnt")).checkpoint()
+    out = join_per_key(numbered, firsts, keys, "_cnt").withColumn(name, F.col("_g") - F.col("_g0") + 1)
     if count_name:
         out = out.withColumnRenamed("_cnt", count_name)
     else:

@@ -3,11 +3,12 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators.features import percent_change, price_features
 from gridcast.operators.impute import exact_medians, fit_bounds, minmax_scale, most_frequent
-from gridcast.operators.joins import join_feeds
+from gridcast.operators.joins import join_feeds, join_per_key
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.resample import resample_means
 from gridcast.operators.revisions import count_repeats, current_rows
@@ -136,3 +137,14 @@ def test_number_rows_keeps_rows_with_a_null_key(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, v int")
     rows = number_rows(df, [F.col("v")], keys=["k"], name="i").collect()
     assert sorted((r.k or "", r.v, r.i) for r in rows) == [("", 1, 1), ("", 2, 2), ("a", 5, 1)]
+
+
+@pytest.mark.parametrize("most", [100, 2])
+def test_values_of_a_key_reach_all_its_rows(spark, most):
+    # Made-up keys: one has most rows, one is NULL, one has no values.
+    keys = ["a"] * 30 + [None] * 3 + ["b", "c", "d", "none"]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
+    table = spark.createDataFrame([("a", 30, "A"), (None, 3, "N"), ("b", 1, "B"), ("c", 1, None), ("d", 1, "D")], "k string, n long, v string")
+    got = join_per_key(rows, table, ["k"], "n", most=most).orderBy("i").collect()
+    values = {"a": (30, "A"), None: (3, "N"), "b": (1, "B"), "c": (1, None), "d": (1, "D"), "none": (None, None)}
+    assert [tuple(r) for r in got] == [(k, i, *values[k]) for i, k in enumerate(keys)]
