@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.saved import saved
+from gridcast.operators.joins import join_per_key
 from gridcast.sources.tables import read_table
 
 # (address, verdict): an address is a host and the start of a path.
@@ -39,21 +40,28 @@ def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:
         *[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in rules])))
 
 
-def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` (with ``host, path``) and the longest fitting ``rule`` and its ``ruled`` verdict.
-
-    A rule fits its host and all subdomains if the page's path starts with the
-    rule's. Both are NULL where none fits; of equal rules, block wins over allow.
-    """
+def host_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``host, pages, rules`` for every host: how many pages it has, and the rules that name it or a parent."""
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     listed = rules.select(F.regexp_extract("rule", "^[^/]*", 0).alias("parent"), F.regexp_extract("rule", "/.*", 0).alias("start"),
                           F.length("rule").alias("length"), "rule", "verdict")
-    fitting = (pages.select("host").distinct().select("host", F.explode(parents).alias("parent")).join(listed, "parent")
-               .groupBy(F.col("host").alias("rule_host")).agg(F.collect_set(F.struct("length", "rule", "verdict", "start")).alias("rules")))
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    return (hosts.select("*", F.explode(parents).alias("parent")).join(listed, "parent", "left")
+            .groupBy("host").agg(F.first("pages").alias("pages"),
+                                 F.collect_set(F.when(F.col("rule").isNotNull(), F.struct("length", "rule", "verdict", "start"))).alias("rules")))
+
+
+def apply_rules(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``pages`` (with ``host, path``), what ``hosts`` says of each page's host, and the longest fitting rule.
+
+    A rule fits its host and all subdomains if the page's path starts with the
+    rule's. ``rule`` and its ``ruled`` verdict are NULL where none fits; of equal
+    rules, block wins over allow.
+    """
     longest = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])))
-    return (pages.join(fitting, F.col("host") == F.col("rule_host"), "left").withColumn("longest", longest)
-            .select(*pages.columns, F.col("longest.rule").alias("rule"), F.col("longest.verdict").alias("ruled")))
+    return (join_per_key(pages, hosts, ["host"], "pages").withColumn("longest", longest)
+            .select("*", F.col("longest.rule").alias("rule"), F.col("longest.verdict").alias("ruled")).drop("rules", "longest", "pages"))
 
 
 def reputations(outcomes: DataFrame, z: float = 1.645, long_suffixes=LONG_SUFFIXES) -> DataFrame:
@@ -92,11 +100,14 @@ def judge(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "
     The verdict is the rule's, or else ``block`` where the host's lower bound exceeds
     ``limit``. Addresses without a host share one reputation, that of no host.
     """
-    ruled = apply_rules(pages.select(key, host(F.col(url)).alias("host"), path(F.col(url)).alias("path")), rules)
-    outcomes = saved(ruled.groupBy("host").agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked")))
-    known = reputations(outcomes).select(F.col("host").alias("known_host"), "lower_bound")
+    parts = pages.select(key, host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
+    hosts = saved(host_rules(parts, rules))
+    outcomes = saved(apply_rules(parts.select("host", "path"), hosts).groupBy("host").agg(
+        F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked")))
+    # One table of rules and reputations, so that each page meets its host once.
+    known = saved(hosts.join(reputations(outcomes).select("host", "lower_bound"), "host"))
     method = F.when(F.col("lower_bound") > limit, "block").otherwise("allow")
-    return ruled.join(known, F.col("host") == F.col("known_host"), "left").select(
+    return apply_rules(parts, known).select(
         key, "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "lower_bound")
 
 

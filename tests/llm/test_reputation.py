@@ -44,3 +44,10 @@ def test_hosts_shrink_towards_their_domain(spark):
     assert got["new.a.com"].blocked_share > 0.8 > 0.6 > got["one.b.com"].blocked_share
     assert got["bad.a.com"].lower_bound > 0.5 > got["one.b.com"].lower_bound
     assert got["x.c.co.uk"].blocked_share < 0.3 < 0.7 < got["y.d.co.uk"].blocked_share
+
+
+def test_pages_without_a_rule_follow_their_host(spark):
+    # Made-up hosts: one blocked on nearly every ruled page, one allowed on them.
+    urls = [f"x://bad.com/de/{i}" for i in range(60)] + [f"x://good.com/fr/{i}" for i in range(60)] + ["x://bad.com/other", "x://good.com/other"]
+    rows = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark)).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in rows[-2:]] == [(None, "block"), (None, "allow")]
