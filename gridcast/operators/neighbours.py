@@ -1,12 +1,11 @@
 """Exact k-nearest same-class neighbours and SMOTE-style oversampling.
 
-Neighbour search joins each point only with points in the adjacent cells of a
-grid over the feature space. With cell width ``w`` every point closer than
-``w`` lies in one of the ``3^d`` cells around it, so a point whose k-th
-candidate is within ``w`` has its exact k nearest neighbours. Points not yet
-resolved are searched again with cells four times wider; the last round uses cells
-wider than the whole (unit-scaled) space, so every point is resolved exactly.
-No candidate list is capped.
+Neighbour search cuts each class into cells of about equally many points, by
+ranks along one feature after the other, so a dense cluster gets small cells and
+empty space large ones. Each point first meets the points of its own cell. The k-th
+distance found there bounds the search: the point then visits only those other cells
+whose bounding boxes lie within it. Of points at exactly the same place only
+the first k + 1 are searched; the others share their answer. No candidate list is capped.
 
 Oversampling draws are derived from hashes of (seed, class, draw number), so
 they are reproducible and independent of partitioning.
@@ -14,84 +13,142 @@ they are reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-import itertools
 import math
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.joins import join_per_key
 from gridcast.operators.ordering import ensure_checkpoint_dir, number_rows
 
+# Most cells that all classes together are cut into; their boxes are sent to every task.
+MAX_CELLS = 50_000
+# Queries compared with a cell, or cells with a box of cells, at a time.
+BLOCK = 1000
+
+
+def _cut(points: DataFrame, features: Sequence[str], label: str, cells: int) -> DataFrame:
+    """``points`` with ``_cell``: about ``cells`` groups of near points in each class, of equal size."""
+    # About eight slices along a feature; further features are cut only for more cells.
+    cuts = min(len(features), max(1, round(math.log(cells, 8))))
+    slices = math.ceil(cells ** (1 / cuts) - 1e-9)
+    out = points.withColumn("_cell", F.lit(0).cast("long"))
+    for f in features[:cuts]:
+        out = number_rows(out, [F.col(f), F.col("idx")], keys=[label, "_cell"], name="_r", count_name="_n")
+        out = out.withColumn("_cell", F.col("_cell") * slices + F.floor((F.col("_r") - 1) * slices / F.col("_n"))).drop("_r", "_n")
+    return out
+
 
-def _cells(features: Sequence[str], w: float) -> list:
-    return [F.floor(F.col(f) / F.lit(w)).cast("long") for f in features]
+def _nearest(queries: pd.DataFrame, cell: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``idx, nb_idx, d``: up to ``k`` nearest others in the cell for each query, ties to smaller ``nb_idx``."""
+    places, numbers = np.stack(cell["x"].to_numpy()), cell["idx"].to_numpy()
+    out = []
+    for start in range(0, len(queries), BLOCK):
+        some = queries.iloc[start:start + BLOCK]
+        x, own = np.stack(some["x"].to_numpy()), some["idx"].to_numpy()
+        d = np.sqrt(sum((x[:, None, j] - places[None, :, j]) ** 2 for j in range(x.shape[1])))
+        d[own[:, None] == numbers[None, :]] = np.inf
+        last = np.partition(d, min(k, d.shape[1]) - 1, axis=1)[:, min(k, d.shape[1]) - 1]
+        q, c = np.nonzero((d <= last[:, None]) & np.isfinite(d))
+        order = np.lexsort((numbers[c], d[q, c], q))
+        q, c = q[order], c[order]
+        keep = np.arange(len(q)) - np.searchsorted(q, q) < k
+        q, c = q[keep], c[keep]
+        out.append(pd.DataFrame({"idx": own[q], "nb_idx": numbers[c], "d": d[q, c]}))
+    return pd.concat(out)
+
+
+class _Boxes:
+    """Bounding boxes of a class's cells, with a box around each run of neighbouring cells."""
+
+    def __init__(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray):
+        order = np.argsort(cells)
+        self.cells, self.low, self.high = cells[order], low[order], high[order]
+        self.run = max(1, math.isqrt(len(cells)))
+        starts = np.arange(0, len(cells), self.run)
+        self.outer = np.minimum.reduceat(self.low, starts), np.maximum.reduceat(self.high, starts)
+
+    def within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's place in ``x`` and a cell that may hold points within its radius."""
+        def reach(x, low, high, radius):
+            return (np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(-1) <= (radius * (1 + 1e-9)) ** 2
+
+        q, run = np.nonzero(reach(x[:, None], *(b[None] for b in self.outer), radius[:, None]))
+        q, cell = np.repeat(q, self.run), (run[:, None] * self.run + np.arange(self.run)).ravel()
+        q, cell = q[cell < len(self.cells)], cell[cell < len(self.cells)]
+        near = reach(x[q], self.low[cell], self.high[cell], radius[q])
+        return q[near], self.cells[cell[near]]
 
 
 def nearest_neighbours(points: DataFrame, features: Sequence[str], label: str, k: int,
-                       span: float = 1.0) -> DataFrame:
+                       cell_points: int = 1000) -> DataFrame:
     """``(label, idx, rank, nb_idx)`` for the k nearest other points of the same
     class (all of them when the class has at most k other points).
 
     ``points`` has ``label``, an integer ``idx`` unique within the class, and
-    the features, scaled to a box of side about ``span``.
+    finite features. Cells hold about ``cell_points`` points, more only where
+    there would be over ``MAX_CELLS`` cells. Equal distances go to the smaller ``nb_idx``.
     """
     features = list(features)
-    d = len(features)
     ensure_checkpoint_dir(points.sparkSession)
-    sizes = points.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    pts = points.join(F.broadcast(sizes), label)
-    n_max = max([r[0] for r in sizes.collect()] or [1])
-    # First cells sized so that a uniform class would put about 4k points in a
-    # point's 3^d neighbouring cells; each further round widens them fourfold.
-    w = max(span * (4.0 * k / (3 ** d * max(n_max, 1))) ** (1.0 / d), 1e-6)
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    pending = pts
-    found = []
-    while True:
-        last = w * 1.0001 > span * math.sqrt(d) + 1e-9 or w > 4 * span
-        cells = _cells(features, w)
-        base = pending.select(label, "idx", "_nc", *[F.col(f).alias("_q_" + f) for f in features],
-                              *[c.alias(f"_c{i}") for i, c in enumerate(cells)])
-        if last:
-            cand = base.join(pts.select(label, F.col("idx").alias("nb_idx"),
-                                        *[F.col(f).alias("_p_" + f) for f in features]), label)
-        else:
-            probe = base.select("*", F.explode(F.array(*[
-                F.array(*[F.lit(x) for x in o]) for o in offsets])).alias("_o"))
-            probe = probe.select("*", *[(F.col(f"_c{i}") + F.col("_o")[i]).alias(f"_k{i}")
-                                        for i in range(d)])
-            grid = pts.select(label, F.col("idx").alias("nb_idx"),
-                              *[F.col(f).alias("_p_" + f) for f in features],
-                              *[c.alias(f"_k{i}") for i, c in enumerate(cells)])
-            cand = probe.join(grid, [label, *[f"_k{i}" for i in range(d)]])
-        cand = cand.where(F.col("nb_idx") != F.col("idx"))
-        dist = F.sqrt(sum(F.pow(F.col("_q_" + f) - F.col("_p_" + f), 2) for f in features))
-        cand = cand.select(label, "idx", "_nc", "nb_idx", dist.alias("_d"))
-        w_rank = Window.partitionBy(label, "idx").orderBy("_d", "nb_idx")
-        ranked = cand.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
-        if last:
-            found.append(ranked.select(label, "idx", "rank", "nb_idx"))
-            break
-        # At most k rows per searched point: written once, so the candidate join
-        # feeds both the resolved neighbours and the next round's pending set.
-        ranked = ranked.checkpoint(eager=True)
-        need = F.least(F.lit(k), F.col("_nc") - 1)
-        stats = ranked.groupBy(label, "idx").agg(F.count(F.lit(1)).alias("_got"),
-                                                 F.max("_d").alias("_kd"),
-                                                 F.first("_nc").alias("_nc"))
-        ok = (F.col("_got") >= need) & ((F.col("_kd") <= F.lit(w))
-                                        | (F.col("_got") == F.col("_nc") - 1))
-        done = stats.where(ok).select(label, "idx")
-        found.append(ranked.join(done, [label, "idx"], "left_semi")
-                     .select(label, "idx", "rank", "nb_idx"))
-        pending = pending.join(done, [label, "idx"], "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        w *= 4.0
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
+    points = points.select(label, "idx", *[F.col(f).cast("double").alias(f) for f in features])
+    sizes = [r[0] for r in points.groupBy(label).count().select("count").collect()]
+    cells = min(math.ceil(max(sizes, default=0) / cell_points), MAX_CELLS // max(len(sizes), 1))
+    kind = points.schema[label].dataType.simpleString()
+    place, copies = F.array(*features).alias("x"), None
+    if cells > 1:
+        numbered = number_rows(points, [F.col("idx")], keys=[label, *features], name="_copy", count_name="_copies").checkpoint()
+        copies = numbered.where(F.col("_copy") > k + 1).select(label, "idx", *features)
+        points = _cut(numbered.where(F.col("_copy") <= k + 1).select(label, "idx", *features), features, label, cells)
+    else:
+        points = points.withColumn("_cell", F.lit(0).cast("long"))
+    sites = points.select(F.col(label).alias("c"), "_cell", "idx", place)
+
+    def own(cell: pd.DataFrame) -> pd.DataFrame:
+        found = _nearest(cell, cell, k)
+        return found.assign(c=cell["c"].iloc[0])[["c", "idx", "nb_idx", "d"]]
+
+    schema = f"c {kind}, idx long, nb_idx long, d double"
+    found = sites.groupBy("c", "_cell").applyInPandas(own, schema)
+    if cells > 1:
+        sites, found = sites.checkpoint(), found.checkpoint()
+        corners = sites.groupBy("c", "_cell").agg(*[f(F.col("x")[j]).alias(f"{n}{j}") for n, f in (("low", F.min), ("high", F.max))
+                                                    for j in range(len(features))]).toPandas()
+        boxes = {c: _Boxes(b["_cell"].to_numpy(), *(b[[f"{n}{j}" for j in range(len(features))]].to_numpy() for n in ("low", "high")))
+                 for c, b in corners.groupby("c")}
+
+        def visits(batches):
+            for batch in batches:
+                for c, rows in batch.groupby("c"):
+                    for start in range(0, len(rows), BLOCK):
+                        some = rows.iloc[start:start + BLOCK]
+                        q, cell = boxes[c].within(np.stack(some["x"].to_numpy()), some["radius"].to_numpy())
+                        out = some.iloc[q].assign(_home=some["_cell"].to_numpy()[q], _cell=cell)
+                        yield out[out["_cell"] != out["_home"]][["c", "_cell", "idx", "x"]]
+
+        radius = found.groupBy("c", "idx").agg(F.when(F.count("d") == k, F.max("d")).alias("radius"))
+        asked = sites.join(radius, ["c", "idx"], "left").select(
+            "c", "_cell", "idx", "x", F.coalesce("radius", F.lit(float("inf"))).alias("radius")).mapInPandas(
+            visits, f"c {kind}, _cell long, idx long, x array<double>")
+
+        def other(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+            if not len(queries):
+                return pd.DataFrame({"c": [], "idx": [], "nb_idx": [], "d": []})
+            return _nearest(queries, cell, k).assign(c=cell["c"].iloc[0])[["c", "idx", "nb_idx", "d"]]
+
+        found = found.unionByName(asked.groupBy("c", "_cell").cogroup(sites.groupBy("c", "_cell")).applyInPandas(other, schema))
+    # At most k rows from each cell that a point visited.
+    nearest = Window.partitionBy("c", "idx").orderBy("d", "nb_idx")
+    out = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
+        F.col("c").alias(label), "idx", "rank", "nb_idx")
+    if copies is not None:
+        first = numbered.where(F.col("_copies") > k + 1).where(F.col("_copy") <= k).groupBy(label, *features).agg(
+            F.first("_copies").alias("_copies"), F.sort_array(F.collect_list("idx")).alias("_first"))
+        shared = join_per_key(copies, first.checkpoint(), [label, *features], "_copies")
+        out = out.unionByName(shared.select(label, "idx", F.posexplode("_first").alias("rank", "nb_idx")).withColumn("rank", F.col("rank") + 1))
     return out
 
 

@@ -58,18 +58,19 @@ def test_split_is_exact_and_repeatable(spark, sf):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, b))
 
 
-def test_nearest_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_points", [1000, 12])
+def test_nearest_neighbours_equal_brute_force(spark, cell_points):
     rnd = random.Random(5)
     pts = [(c, i, rnd.random(), rnd.random() ** 3, rnd.random())
            for c in (0, 1) for i in range(60 if c == 0 else 7)]
-    # Odd points: exact copies of one point, and a far corner that is only
-    # resolved by the widest search round.
-    pts += [(0, 60 + j, *pts[0][2:]) for j in range(3)] + [(0, 63, 1.0, 1.0, 1.0)]
-    pts += [(2, 0, 0.5, 0.5, 0.5), (2, 1, 0.5, 0.5, 0.5)]
+    # Odd points: many exact copies of one point, a far corner, and a dense cluster.
+    pts += [(0, 60 + j, *pts[0][2:]) for j in range(30)] + [(0, 90, 1.0, 1.0, 1.0)]
+    pts += [(0, 91 + j, *(0.3 + rnd.random() * 1e-4 for _ in range(3))) for j in range(80)]
+    pts += [(2, 0, 0.5, 0.5, 0.5), (2, 1, 0.5, 0.5, 0.5), (3, 0, 0.1, 0.1, 0.1)]
     df = spark.createDataFrame(pts, "label int, idx long, a double, b double, c double")
-    rows = nearest_neighbours(df, ["a", "b", "c"], "label", 5).collect()
+    rows = nearest_neighbours(df, ["a", "b", "c"], "label", 5, cell_points).collect()
     got = {(r.label, r.idx, r.rank): r.nb_idx for r in rows}
-    sizes = {c: sum(1 for p in pts if p[0] == c) for c in (0, 1, 2)}
+    sizes = {c: sum(1 for p in pts if p[0] == c) for c in range(4)}
     assert len(rows) == len(got) == sum(n * min(5, n - 1) for n in sizes.values())
     for c, i, *x in pts:
         others = sorted((math.dist(x, y), j) for c2, j, *y in pts if c2 == c and j != i)
