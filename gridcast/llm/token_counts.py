@@ -4,7 +4,8 @@ The best split of a word into pieces maximises the sum of their log-probabilitie
 The best score of a prefix is the same in every word that starts with it, so the
 distinct words of a batch form a trie, walked one character deeper at a time:
 each node's forward score is computed once, from its ancestors, and each word's
-token count is read where it ends.
+token count is read where it ends. Where only a few long words go on, each is
+finished by itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from gridcast.sources.tables import read_table
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MAX_CACHED_WORDS = 200_000
+# So few words are quicker to finish one by one than a level at a time.
+FEW_WORDS = 16
 
 
 def rank_probabilities(model: PieceModel) -> dict[str, float]:
@@ -38,6 +41,7 @@ class UnigramCounter:
     """Counts the pieces in the best split of words."""
 
     def __init__(self, log_probabilities: dict[str, float]):
+        self.table = log_probabilities
         self.longest = max(map(len, log_probabilities), default=1)
         hashes = [self._hash(p) for p in log_probabilities]
         order = np.argsort(np.array(hashes, np.uint64))
@@ -68,7 +72,7 @@ class UnigramCounter:
         powers = np.cumprod(np.append(np.uint64(1), np.full(self.longest, BASE)))
         active, node = np.flatnonzero(sizes > 0), np.zeros(len(words), np.int64)
         depth = 0
-        while len(active):
+        while len(active) > FEW_WORDS:
             depth += 1
             char = chars[starts[active] + depth - 1]
             fresh = np.append(True, (node[active][1:] != node[active][:-1]) | (char[1:] != char[:-1]))
@@ -93,8 +97,24 @@ class UnigramCounter:
             ends = sizes[active] == depth
             out[active[ends]] = fewest[child[ends]]
             active = active[~ends]
+        for i in active:
+            out[i] = self._finish(words[i], depth, scores[:, i].tolist(), tokens[:, i].tolist())
         return out[back]
 
+    def _finish(self, word: str, depth: int, scores: list[float], tokens: list[int]) -> int:
+        """Tokens of one word, from the last levels at its prefix of ``depth`` characters."""
+        ring, table = len(scores), self.table
+        for end in range(depth + 1, len(word) + 1):
+            best, fewest = scores[(end - 1) % ring] + self.unknown, tokens[(end - 1) % ring] + 1
+            for start in range(end - 1, max(end - ring, -1), -1):
+                score = table.get(word[start:end])
+                if score is not None:
+                    score += scores[start % ring]
+                    if score > best or score == best and tokens[start % ring] + 1 < fewest:
+                        best, fewest = score, tokens[start % ring] + 1
+            scores[end % ring], tokens[end % ring] = best, fewest
+        return tokens[len(word) % ring]
+
     def count_texts(self, texts: list[str | None], cache: dict[str, int]) -> list[tuple[int, int]]:
         """Words and tokens of each whole text; ``cache`` holds words met before."""
         parts = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]

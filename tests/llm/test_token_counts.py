@@ -26,6 +26,7 @@ def test_random_words_match_a_plain_search():
     counter = UnigramCounter(table)
     words = ["".join(draw.choice("abcd") for _ in range(draw.randint(1, 14))) for _ in range(2000)] + ["", "a" * 3000]
     assert counter.count(words).tolist() == [plain(w, table, counter.unknown) for w in words]
+    assert counter.count(["", "abab", "a" * 300_000]).tolist() == [0, 2, 300_000]
 
 
 def test_documents_match_a_plain_search(spark, sf):
