@@ -5,7 +5,8 @@ They miss what their greedy reading glues together, such as a card number
 followed by another number. The random field scores whole candidate spans by
 features of the span (its shape, digit count, checksum and neighbours) and
 chooses boundaries and kinds jointly; what it finds beside the pattern matches
-is added. It learns in numpy from pattern matches in a bounded sample of texts.
+is added. It learns in numpy from a bounded sample of texts: from pattern matches, and
+from values that are named as a token, key or password, which teach it a fifth kind, secrets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.batches import slices
 from gridcast.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -31,7 +33,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 # Words with a digit or an at sign that follow each other, and what they consist of.
 ISLAND = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
-TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
+# Long strings of letters and digits are one token.
+TOKEN = re.compile(r"[^\W_]{16,}|[0-9]+|[^\W\d_]+|.", re.DOTALL)
+NAMED = r"(?:token|secret|passw(?:or)?d|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+NAME_BEFORE = re.compile(NAMED + "$", re.IGNORECASE)
+SECRET = re.compile(NAMED + r"((?=[^\s0-9]*[0-9])[A-Za-z0-9_+/-]{15,63}[A-Za-z0-9])", re.IGNORECASE)
 # A candidate span has at most this many tokens and characters.
 MOST_TOKENS, MOST_CHARS = 13, 64
 
@@ -85,10 +91,12 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     span = text[start:end]
     digits = "".join(DIGIT.findall(span))
     shape = re.sub(r"a+", "a", re.sub(r"0+", "0", "".join(map(_class, span))))
+    mixed = max(map(len, re.findall("[0a]+", shape))) > 4
     octets = shape == "0.0.0.0" and all(len(p) <= 3 and int(p) <= 255 for p in span.split("."))
     checked = 16 <= len(digits) <= 19 and not re.search(r"[^0-9 -]", span) and luhn(digits)
     plus = "+" * (span[0] == "+")
-    return ["span", f"shape {shape}", f"digits {plus}{min(len(digits), 20)}", f"checksum {checked}",
+    return ["span", "shape mixed" if mixed else f"shape {shape}",
+            f"named {NAME_BEFORE.search(text, max(start - 20, 0), start) is not None}", f"digits {plus}{min(len(digits), 20)}", f"checksum {checked}",
             f"octets {octets}", f"address {'@' in span[1:-1] and '.' in span[span.find('@'):]}",
             f"before {_class(text[max(start - 1, 0):start].strip())}", f"after {_class(text[end:end + 1].strip())}"]
 
@@ -98,7 +106,7 @@ def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[i
     tokens = [m.span() for m in TOKEN.finditer(text, start, end)]
     borders = [a for a, _ in tokens] + [end]
     solid = [text[a].isalnum() for a, _ in tokens]
-    telling = [text[a] == "@" or text[a].isdigit() for a, _ in tokens]
+    telling = [text[a] == "@" or DIGIT.search(text, a, b) is not None for a, b in tokens]
     pairs = []
     for i, (a, _) in enumerate(tokens):
         if solid[i] or text[a] == "+":
@@ -124,11 +132,14 @@ class SpanField:
                          for i, j in pairs])
         return rows, self.weights[rows].sum(1)
 
-    def fit(self, islands: list[tuple[str, list[Span]]], epochs: int = 6, rate: float = 0.3) -> None:
-        """Maximise the likelihood of the known spans by stochastic gradient steps."""
+    def fit(self, islands: list[tuple[str, int, int, list[Span]]], epochs: int = 6, rate: float = 0.3) -> None:
+        """Maximise the likelihood of the known spans by stochastic gradient steps.
+
+        Each island is a text, where in it the island starts and ends, and its spans.
+        """
         prepared = []
-        for text, known in islands:
-            borders, pairs = candidates(text, 0, len(text))
+        for text, start, end, known in islands:
+            borders, pairs = candidates(text, start, end)
             names = [span_features(text, borders[i], borders[j]) for i, j in pairs]
             if names:
                 truth = {(a, b): KINDS.index(kind) for kind, a, b in known}
@@ -203,11 +214,12 @@ class SpanField:
         return base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def train(texts: DataFrame, text: str = "text", sample: int = 3000, chars: int = 20_000) -> SpanField:
-    """Fit the field on pattern matches in at most ``sample`` texts with a digit or @.
+def train(texts: DataFrame, text: str = "text", sample: int = 3000, chars: int = 20_000, longest: int = 300) -> SpanField:
+    """Fit the field on known spans in at most ``sample`` texts with a digit or @.
 
     Texts are drawn by a hash, and read up to ``chars`` characters each: this bounds
-    what reaches the driver. Finding spans afterwards reads whole texts.
+    what reaches the driver. Strings of over ``longest`` characters teach nothing, and
+    of the others the first ``2 * sample`` do. Finding spans afterwards reads whole texts.
     """
     rows = texts.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]"))
     # The hashes alone settle the draw, so that tasks send no texts that are not drawn.
@@ -216,12 +228,13 @@ def train(texts: DataFrame, text: str = "text", sample: int = 3000, chars: int =
     drawn = hashed.where(F.col("h") <= F.lit(last).cast("long")).dropDuplicates(["h"]).orderBy("h")
     islands = []
     for (t,) in drawn.select("t").collect():
-        base = pattern_spans(t)
+        known = pattern_spans(t) + [("secret", *m.span(1)) for m in SECRET.finditer(t)]
         for m in ISLAND.finditer(t):
             a, b = m.span()
-            inside = [(k, s - a, e - a) for k, s, e in base if a <= s and e <= b]
-            if b - a <= 300:
-                islands.append((m[0], inside))
+            if b - a <= longest:
+                first = max(a - 20, 0)
+                islands.append((t[first:b + 1], a - first, b - first,
+                                [(k, s - first, e - first) for k, s, e in known if a <= s and e <= b]))
     field = SpanField()
     field.fit(islands[:2 * sample])
     return field
@@ -281,5 +294,5 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = documents.select("doc_id", find(F.col("text"), field).alias("f"))
     return found.select(
         "doc_id",
-        *map(number, KINDS),
+        *map(number, PATTERN_KINDS),
         F.sha2(listed(F.col("f.base")), 256).alias("base_sha256"), listed(F.col("f.spans")).alias("spans"))

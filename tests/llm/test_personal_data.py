@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm.personal_data import find, luhn, mask, pattern_spans, personal_data_spans, train
+from gridcast.llm.personal_data import candidates, find, luhn, mask, masked_text, pattern_spans, personal_data_spans, train
 
 PARTS = ["a", "b@", "@", "c.d", ".", "1", "23", "255", "0", " ", "-", "+", "(", ")", "4111111111111111", "_", "é"]
 
@@ -45,6 +45,40 @@ def test_field_adds_a_card_glued_to_another_number(field):
     assert field.all_spans("in 2024 there were 1234567890 items on 12.5.2024") == ([], [])
 
 
+def test_field_finds_secrets(field):
+    # A random string made up for this test.
+    value = "b7" + "0f3a9c41d5e8" * 3 + "aa"
+    text = f'set token = "{value}" here'
+    assert field.all_spans(text) == ([], [("secret", 13, 13 + len(value))])
+    assert masked_text(text, field) == 'set token = "<secret>" here'
+    assert field.all_spans("a key: international2024 or Donaudampfschifffahrt1")[0] == []
+
+
+def test_chosen_spans_have_the_best_total(field):
+    draw = random.Random(6)
+    parts = ["4111 1111 1111 1111", "12", "+49 30 123456", "10.0.0.1", "a@b.org", "7.", "x1"]
+    for _ in range(60):
+        text = " ".join(draw.choices(parts, k=draw.randint(1, 3)))
+        borders, pairs = candidates(text, 0, len(text))
+        scores = field._scores(text, borders, pairs)[1].max(1) if pairs else []
+        spans = {(borders[i], borders[j]): s for (i, j), s in zip(pairs, scores)}
+
+        def best(start):
+            """The best total of spans that do not overlap, by trying every next one."""
+            if start not in known:
+                known[start] = max([0.0, *[s + best(b) for (a, b), s in spans.items() if a >= start and s > 0]])
+            return known[start]
+
+        known = {}
+        assert sum(spans[a, b] for _, a, b in field.spans(text)) == pytest.approx(best(0))
+
+
+def test_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    untrained = train(none)
+    assert none.select(find(F.col("text"), untrained)).collect() == [] and untrained.all_spans("a@b.org 123456789")[0] == [("email", 0, 7)]
+
+
 def test_columns_on_odd_rows(spark, field):
     df = spark.createDataFrame([(None, 1), ("", 1), ("mail me@example.org", 1), ("x " * 50000 + "10.0.0.1", 1)],
                                "text string, spans int")
