@@ -3,13 +3,16 @@
 Every word, pair and triple of the training texts counts, however rare. The model is
 split by a hash of each triple's first two words, so its parts grow in number with the
 corpus and not in size. Blocks of texts send each part their distinct triples once, with
-their counts; the part builds its trie from them and answers with the counts in all texts.
+their counts. The part builds its trie from them, whose levels are files mapped into memory,
+and answers with smoothed probabilities in one byte each. Those of pairs are completed in
+the block, as only word counts over all parts tell how often their first word occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ END = np.int64(1)
 # Stands for the missing third word at the end of a text; after all hashes in order.
 NO_WORD = np.int64(2**63 - 1)
 DISCOUNT = 0.75
+# Probabilities are kept as powers of two in eighths, so they are off by a factor of 2 ** (1 / 16) at most.
+STEPS = 8
 # Tokens that a task handles together, in a block of texts and on average in a part of the model.
 BLOCK_TOKENS = 2_000_000
 
@@ -59,15 +64,35 @@ def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(count)), count + 1)
 
 
+def _quantised(chances: np.ndarray) -> np.ndarray:
+    """Probabilities above 0 as one byte each, from 1 for certain to 255 for 2 ** -31.75 and less."""
+    return np.minimum(np.rint(-STEPS * np.log2(chances)) + 1, 255).astype(np.uint8)
+
+
+def _restored(codes: np.ndarray) -> np.ndarray:
+    """The probabilities of codes; 0 stands for nothing seen."""
+    return np.where(codes > 0, np.exp2((1.0 - codes) / STEPS), 0)
+
+
+def _mapped(values: np.ndarray) -> np.ndarray:
+    """The values in a nameless file mapped into memory, which ends with the array."""
+    if not len(values):
+        return values
+    with TemporaryFile() as file:
+        file.write(values.data)
+        file.flush()
+        return np.asarray(np.memmap(file, values.dtype, "r", shape=values.shape))
+
+
 class EliasFano:
     """A non-decreasing sequence in about two bits a value beside its low bits."""
 
     def __init__(self, values: np.ndarray):
         self.low_bits = max(0, int(values[-1] // len(values)).bit_length() - 1)
-        self.low = (values & (1 << self.low_bits) - 1).astype(np.min_scalar_type(1 << self.low_bits))
+        self.low = _mapped((values & (1 << self.low_bits) - 1).astype(np.min_scalar_type(1 << self.low_bits)))
         high = np.zeros(int((values[-1] >> self.low_bits) + len(values)) // 64 * 64 + 64, bool)
         high[(values >> self.low_bits) + np.arange(len(values))] = True
-        self.high = np.packbits(high, bitorder="little").view(np.uint64)
+        self.high = _mapped(np.packbits(high, bitorder="little").view(np.uint64))
         self.ones = np.append(0, np.cumsum(np.bitwise_count(self.high))).astype(np.uint32)
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
@@ -94,20 +119,27 @@ def _successor(children: np.ndarray, low: np.ndarray, high: np.ndarray, sought:
 
 
 class NgramTrie:
-    """Counts of triples below their first two words, from equal-length arrays of occurrences.
+    """Smoothed probabilities of third words below their first two, from equal-length arrays of occurrences.
 
     ``pairs`` and ``thirds`` are numbers, the latter below ``size``.
     """
 
     def __init__(self, pairs: np.ndarray, thirds: np.ndarray, times: np.ndarray, size: int):
-        self.pairs, context = np.unique(pairs, return_inverse=True)
+        pairs, context = np.unique(pairs, return_inverse=True)
         keys, place = np.unique(context * size + thirds, return_inverse=True)
-        self.children, self.times = keys % size, _sums(place, times, len(keys))
-        self.totals = _sums(keys // size, self.times, len(self.pairs))
-        self.pointers = EliasFano(np.append(0, np.cumsum(np.bincount(keys // size, minlength=len(self.pairs)))))
+        above, times = keys // size, _sums(place, times, len(keys))
+        totals, followers = _sums(above, times, len(pairs)), np.bincount(above, minlength=len(pairs))
+        self.pairs, self.totals = _mapped(pairs), _mapped(totals)
+        self.pointers = EliasFano(np.append(0, np.cumsum(followers)))
+        self.weights = _mapped(_quantised(DISCOUNT * followers / totals))
+        self.children = _mapped((keys % size).astype(np.min_scalar_type(size)))
+        self.chances = _mapped(_quantised((times - DISCOUNT) / totals[above]))
 
     def find(self, pairs: np.ndarray, children: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts and distinct successors of the pairs, and counts of the triples; each pair has ``children`` of these."""
+        """Counts of the pairs, codes of the weight that each leaves to shorter contexts, and codes of the triples' chances.
+
+        Each pair has ``children`` of the triples. All is 0 for what was not seen.
+        """
         if not len(self.pairs):
             return np.zeros_like(pairs), np.zeros_like(pairs), np.zeros_like(thirds)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
@@ -115,7 +147,7 @@ class NgramTrie:
         low = self.pointers[at]
         high = np.where(known, self.pointers[at + 1], low)
         place = _successor(self.children, np.repeat(low, children), np.repeat(high, children), thirds)
-        return np.where(known, self.totals[at], 0), high - low, np.where(place >= 0, self.times[place], 0)
+        return np.where(known, self.totals[at], 0), np.where(known, self.weights[at], 0), np.where(place >= 0, self.chances[place], 0)
 
 
 def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -207,18 +239,17 @@ class Block:
         self.pair_order = np.argsort(self.part, kind="stable")
         self.triple_order = np.argsort(self.part[self.above], kind="stable")
 
-    def chances(self, count, followers, pair_count, pair_followers, times, word_chance) -> np.ndarray:
+    def chances(self, count, followers, pair_count, weights, codes, word_chance) -> np.ndarray:
         """Interpolated probability of each token after up to two others of its text."""
-        def mixed(times, total, followers, shorter):
-            return np.where(total > 0, (np.maximum(times - DISCOUNT, 0) + DISCOUNT * followers * shorter) / np.maximum(total, 1), shorter)
-
         out = word_chance[self.tokens]
         at = np.flatnonzero(self.inner)
-        out[at + 1] = mixed(pair_count, count[self.first], followers[self.first], word_chance[self.second])[self.pair]
+        total, shorter = count[self.first], word_chance[self.second]
+        pairs = (np.maximum(pair_count - DISCOUNT, 0) + DISCOUNT * followers[self.first] * shorter) / np.maximum(total, 1)
+        out[at + 1] = np.where(total > 0, pairs, shorter)[self.pair]
         long = self.inner[at + 1] if len(at) else np.zeros(0, bool)
         at, triple = at[long], self.triple[long]
-        above = self.above[triple]
-        out[at + 2] = mixed(times[triple], pair_count[above], pair_followers[above], out[at + 2])
+        weight = weights[self.above[triple]]
+        out[at + 2] = _restored(codes[triple]) + np.where(weight > 0, _restored(weight), 1) * out[at + 2]
         return out
 
 
@@ -256,9 +287,9 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def _triple_counts(blocks: DataFrame, parts: int, code: WordCode) -> DataFrame:
-    """Each part's answers to each block: ``pairs, followers, triples`` in the block's order.
+    """Each part's answers to each block: ``pairs, weights, triples`` in the block's order.
 
-    Rows without a block hold words and how many distinct words follow them in the part.
+    Rows without a block hold, in the first two, words and how many distinct words follow them in the part.
     """
     def ask(batches):
         for batch in batches:
@@ -289,15 +320,15 @@ def _triple_counts(blocks: DataFrame, parts: int, code: WordCode) -> DataFrame:
         third, pair = number[third + np.repeat(start, triples)], first * len(words) + second
         seen = times > 0
         trie = NgramTrie(np.repeat(pair, children)[seen], third[seen], times[seen], len(words))
-        before, followers = np.unique(trie.pairs // len(words), return_counts=True)
+        before, followers = np.unique(trie.pairs // max(len(words), 1), return_counts=True)
         found = [_split(x, n) for x, n in zip(trie.find(pair, children, third), (pairs, pairs, triples))]
         return pa.table([pa.array([*table.column("block").to_pylist(), None], pa.int64()), pa.array([table.column("part")[0].as_py()] * (len(pairs) + 1)),
                          *[pa.array([*x, _packed(y)], pa.binary()) for x, y in zip(found, (words[before], followers, followers[:0]))]],
-                        ["block", "part", "pairs", "followers", "triples"])
+                        ["block", "part", "pairs", "weights", "triples"])
 
     names = ["part", "block", "words", "first", "second", "children", "third", "times"]
     asked = blocks.mapInArrow(ask, "part long, block long, " + ", ".join(f"{x} binary" for x in names[2:]))
-    return asked.groupBy("part").applyInArrow(answer, "block long, part long, pairs binary, followers binary, triples binary")
+    return asked.groupBy("part").applyInArrow(answer, "block long, part long, pairs binary, weights binary, triples binary")
 
 
 def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int, code: WordCode) -> DataFrame:
@@ -336,7 +367,7 @@ def _word_counts(blocks: DataFrame, triples: DataFrame, parts: int, code: WordCo
                                                 pa.array([None], pa.binary())], out.column_names)])
 
     asked = blocks.mapInArrow(ask, schema).unionByName(
-        triples.where("block is null").select("pairs", "followers").mapInArrow(follow, schema))
+        triples.where("block is null").select("pairs", "weights").mapInArrow(follow, schema))
     return asked.groupBy("part").applyInArrow(answer, "block long, part long, counts binary, followers binary")
 
 
@@ -367,7 +398,7 @@ def _scores(texts: DataFrame, block_tokens: int) -> DataFrame:
 
             count, followers = (back(of_words, x, block.word_order) for x in ("counts", "followers"))
             chance = block.chances(
-                count, followers, *(back(of_triples, x, block.pair_order) for x in ("pairs", "followers")),
+                count, followers, *(back(of_triples, x, block.pair_order) for x in ("pairs", "weights")),
                 back(of_triples, "triples", block.triple_order), np.maximum(count - discount, 0) / max(total, 1) + rest)
             text, n = np.repeat(np.arange(len(block.sizes)), block.sizes), len(block.sizes)
             base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
@@ -388,7 +419,7 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
 
     Tokens are words between ASCII white space, A-Z in lower case, and one end. Scores are
     log10 probabilities of the whole text: ``base_score`` under smoothed word counts,
-    ``score`` under interpolated n-grams of up to three tokens. NULL and empty texts are an
+    ``score`` under interpolated n-grams of up to three tokens, within 0.019 a token. NULL and empty texts are an
     end alone; repeated rows each keep theirs.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(False).alias("train"), F.lit(True).alias("scored"))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridcast.llm.ngram_trie import DISCOUNT, EliasFano, document_scores, score_texts, tokens
+from gridcast.llm.ngram_trie import DISCOUNT, EliasFano, NgramTrie, _restored, document_scores, score_texts, tokens
 
 SCHEMA = "doc_id long, text string, score string, token int"
 
@@ -25,6 +25,15 @@ def test_sequences_give_their_values():
         assert (EliasFano(values)[np.arange(len(values))] == values).all()
 
 
+def test_trie_gives_smoothed_chances_below_their_context():
+    pairs, thirds, times = np.array([7, 3, 7, 7, 900]), np.array([2, 0, 5, 2, 5]), np.array([3, 1, 1, 1, 8])
+    trie = NgramTrie(pairs, thirds, times, 6)
+    counts, weights, chances = trie.find(np.array([3, 5, 7]), np.array([2, 1, 3]), np.array([0, 5, 2, 2, 4, 5]))
+    assert counts.tolist() == [1, 0, 5]
+    assert _restored(weights) == pytest.approx([DISCOUNT, 0, DISCOUNT * 2 / 5], rel=0.05)
+    assert _restored(chances) == pytest.approx([1 - DISCOUNT, 0, 0, (4 - DISCOUNT) / 5, 0, (1 - DISCOUNT) / 5], rel=0.05)
+
+
 def test_tokens_are_equal_only_for_equal_words():
     texts = ["", " ", "A b\x0bab", "ab  B\n", "\x00 \x00\x00", "é É a", "", "a"]
     data = [t.encode() for t in texts]
@@ -76,7 +85,8 @@ def test_scores_match_plain_interpolation_of_all_ngrams(spark, block_tokens):
     got = [tuple(r)[1:] for r in score_texts(frame(texts), frame(training), block_tokens=block_tokens).orderBy("doc_id").collect()]
     for mine, plain in zip(got, plain_scores(texts, training), strict=True):
         assert mine[:3] == plain[:3] and mine[3] == pytest.approx(plain[3])
-        assert mine[4] == pytest.approx(plain[4])
+        # Each token's probability is off by a sixteenth of an octave at most.
+        assert mine[4] == pytest.approx(plain[4], abs=math.log10(2) / 16 * plain[0])
 
 
 def test_empty_tables(spark):
