@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,17 @@ def test_smote_balances_and_stays_on_segments(spark, sf):
     originals = out.where(~F.col("synthetic")).count()
     split = model.stratified_split(spark, sf)
     assert originals == split.where(~F.col("is_test")).count()
+    for _, rows in out.toPandas().groupby("price_movement"):
+        real = rows.loc[~rows["synthetic"], model.FEATURES].to_numpy(float)
+        apart = np.linalg.norm(real[:, None] - real[None], axis=2)
+        np.fill_diagonal(apart, np.inf)
+        # From each original to each of its five nearest.
+        starts, ends = np.nonzero(apart <= np.sort(apart, axis=1)[:, [min(5, len(real) - 1) - 1]])
+        steps = real[ends] - real[starts]
+        for x in rows.loc[rows["synthetic"], model.FEATURES].to_numpy(float):
+            along = ((x - real[starts]) * steps).sum(1) / np.maximum((steps ** 2).sum(1), 1e-300)
+            off = np.linalg.norm(x - real[starts] - np.clip(along, 0, 1)[:, None] * steps, axis=1)
+            assert off.min() < 1e-9
 
 
 def test_combine_rounds_half_to_even(spark):
